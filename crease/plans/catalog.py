@@ -106,3 +106,65 @@ def player_profile(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def venue_stats(spark: SparkSession, root: str) -> DataFrame:
     lg = _league(spark, root)
     return stats.venue_stats(lg.fixtures, _performances(lg))
+
+
+# --- fixture transforms and feature tables --------------------------------------
+
+from crease.operators import features as feat
+from crease.operators import fixtures as fx
+
+
+def default_toss(spark: SparkSession, root: str) -> DataFrame:
+    return fx.default_toss(_league(spark, root).fixtures).select(
+        "match_id", "toss_winner_id", "toss_decision", "toss_defaulted")
+
+
+def repair_winner(spark: SparkSession, root: str) -> DataFrame:
+    return fx.repair_winner(_league(spark, root).fixtures).select("match_id", "winner_id", "winner_repaired")
+
+
+def match_labels(spark: SparkSession, root: str) -> DataFrame:
+    return fx.match_labels(_league(spark, root).fixtures)
+
+
+class Profiles:
+    """Team, player and venue profiles over one league's played history."""
+
+    def __init__(self, lg: League, n: int = 5):
+        self.league = lg
+        self.performances = _performances(lg)
+        self.team = stats.team_profile(lg.teams, perf.team_appearances(lg.fixtures), n)
+        self.player = stats.player_profile(lg.players, self.performances, n)
+        self.venue = stats.venue_stats(lg.fixtures, self.performances)
+
+
+def match_features(spark: SparkSession, root: str) -> DataFrame:
+    p = Profiles(_league(spark, root))
+    return feat.match_features(p.league.fixtures, p.team, p.venue).select(*feat.MATCH_FEATURE_COLUMNS)
+
+
+def fixture_features(spark: SparkSession, root: str) -> DataFrame:
+    p = Profiles(_league(spark, root))
+    return feat.fixture_features(p.league.fixtures, p.team)
+
+
+def score_features(spark: SparkSession, root: str) -> DataFrame:
+    p = Profiles(_league(spark, root))
+    return feat.score_features(p.league.fixtures, p.team, p.venue)
+
+
+def player_match_context(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return feat.player_match_context(_performances(lg), lg.fixtures, lg.players).select(*feat.CONTEXT_COLUMNS)
+
+
+def batting_features(spark: SparkSession, root: str) -> DataFrame:
+    p = Profiles(_league(spark, root))
+    ctx = feat.player_match_context(p.performances, p.league.fixtures, p.league.players)
+    return feat.batting_features(ctx, p.player, p.team)
+
+
+def bowling_features(spark: SparkSession, root: str) -> DataFrame:
+    p = Profiles(_league(spark, root))
+    ctx = feat.player_match_context(p.performances, p.league.fixtures, p.league.players)
+    return feat.bowling_features(ctx, p.player, p.team)
