@@ -168,3 +168,166 @@ def bowling_features(spark: SparkSession, root: str) -> DataFrame:
     p = Profiles(_league(spark, root))
     ctx = feat.player_match_context(p.performances, p.league.fixtures, p.league.players)
     return feat.bowling_features(ctx, p.player, p.team)
+
+
+# --- request feed ----------------------------------------------------------------
+
+from crease.operators import requests as req
+
+
+def _validated(lg: League) -> DataFrame:
+    return req.validate_requests(lg.prediction_requests, lg.fixtures, lg.players)
+
+
+def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _validated(_league(spark, root)).select(*req.VALIDATE_COLUMNS)
+
+
+def lookup_by_id(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return req.lookup_by_id(_validated(lg), lg.fixtures)
+
+
+def reuse_predictions(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return req.reuse_predictions(_validated(lg), lg.predictions)
+
+
+# --- browsing ----------------------------------------------------------------------
+
+from crease.operators import browse
+
+
+def filter_players(spark: SparkSession, root: str, team_id: int | None = None,
+                   role: str | None = None) -> DataFrame:
+    return browse.filter_players(_league(spark, root).players, team_id, role).select(
+        "player_id", "name", "team_id", "role", "batting_style", "bowling_style", "nationality", "experience")
+
+
+def filter_matches(spark: SparkSession, root: str, team_id: int | None = None,
+                   venue_id: int | None = None) -> DataFrame:
+    return browse.filter_matches(_league(spark, root).fixtures, team_id, venue_id).select(
+        "match_id", "match_date", "venue_id", "team1_id", "team2_id", "winner_id", "team1_score", "team2_score")
+
+
+def filter_scorecards(spark: SparkSession, root: str, player_id: int | None = None,
+                      match_id: int | None = None) -> DataFrame:
+    return browse.filter_scorecards(_league(spark, root).scorecards, player_id, match_id)
+
+
+def filter_predictions(spark: SparkSession, root: str, match_id: int | None = None) -> DataFrame:
+    return browse.filter_predictions(_league(spark, root).predictions, match_id).select(
+        "prediction_id", "match_id", "predicted_winner_id", "team1_win_probability", "team2_win_probability",
+        "confidence", "reasoning", "created_at")
+
+
+def filter_player_predictions(spark: SparkSession, root: str, player_id: int | None = None,
+                              match_id: int | None = None) -> DataFrame:
+    return browse.filter_player_predictions(_league(spark, root).player_predictions, player_id, match_id).select(
+        "player_prediction_id", "player_id", "match_id", "predicted_runs", "predicted_wickets", "confidence",
+        "created_at")
+
+
+def slice_rows(spark: SparkSession, root: str, offset: int = 0, limit: int = 100, page: int | None = None,
+               team_id: int | None = None, venue_id: int | None = None) -> DataFrame:
+    rows = browse.filter_matches(_league(spark, root).fixtures, team_id, venue_id)
+    return browse.slice_rows(rows, "match_id", offset, limit, page).select(
+        "match_id", "position", "match_date", "team1_id", "team2_id", "venue_id", "total_count")
+
+
+def player_listing(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return browse.player_listing(lg.players, lg.teams)
+
+
+def match_listing(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return browse.match_listing(lg.fixtures, lg.teams, lg.venues)
+
+
+def _match_label(lg: League) -> DataFrame:
+    return browse.match_labels(lg.fixtures, lg.teams, lg.venues)
+
+
+def scorecard_listing(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return browse.scorecard_listing(lg.scorecards, lg.players, _match_label(lg))
+
+
+def prediction_listing(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return browse.prediction_listing(lg.predictions, lg.teams, _match_label(lg))
+
+
+def player_prediction_listing(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return browse.player_prediction_listing(lg.player_predictions, lg.players, _match_label(lg))
+
+
+def display_labels(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return browse.display_labels(lg.teams, lg.players, lg.venues, lg.fixtures, lg.scorecards,
+                                 lg.predictions, lg.player_predictions)
+
+
+# --- estimates and explanations ------------------------------------------------------
+
+from crease.operators import estimates
+
+
+def score_interval(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.score_interval(_league(spark, root).fixtures)
+
+
+def runs_interval(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.runs_interval(_league(spark, root).scorecards)
+
+
+def wickets_interval(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.wickets_interval(_league(spark, root).scorecards)
+
+
+def match_outcome(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return estimates.match_outcome(lg.predictions, lg.fixtures)
+
+
+def explanation_prompts(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return estimates.explanation_prompts(lg.predictions, lg.fixtures)
+
+
+def explanation_sections(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.explanation_sections(_league(spark, root).predictions)
+
+
+# --- metrics of stored predictions ------------------------------------------------------
+
+from crease.operators import metrics
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return metrics.classification_metrics(metrics.match_prediction_rows(lg.predictions, lg.fixtures))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return metrics.classification_report(metrics.match_prediction_rows(lg.predictions, lg.fixtures))
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return metrics.regression_metrics(metrics.score_prediction_pairs(lg.predictions, lg.fixtures))
+
+
+def player_prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    pairs = metrics.player_prediction_pairs(lg.player_predictions, lg.scorecards, lg.fixtures)
+    return metrics.regression_metrics(pairs, group_by=["model"])
+
+
+def grade_metrics(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    values = metrics.stored_metric_values(lg.predictions, lg.player_predictions, lg.scorecards, lg.fixtures)
+    return metrics.grade_metrics(values, spark)
