@@ -331,3 +331,57 @@ def grade_metrics(spark: SparkSession, root: str) -> DataFrame:
     lg = _league(spark, root)
     values = metrics.stored_metric_values(lg.predictions, lg.player_predictions, lg.scorecards, lg.fixtures)
     return metrics.grade_metrics(values, spark)
+
+
+# --- integrity -------------------------------------------------------------------------
+
+from crease.operators import integrity
+
+
+def integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return integrity.integrity_check({t: lg.table(t) for t in integrity.CHECKED_TABLES})
+
+
+# --- change feed ---------------------------------------------------------------------------
+
+from crease.sources import changes as chg
+from crease.sources import sinks
+
+
+def ingest_json(spark: SparkSession, root: str) -> DataFrame:
+    return chg.ingest_json(_league(spark, root).change_requests)
+
+
+def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues).select(
+        "change_id", "entity", "accepted", "reasons")
+
+
+def validate_match_records(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return chg.validate_match_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues).select(
+        "change_id", "action", "accepted", "reasons")
+
+
+def append_records(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return chg.append_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues)
+
+
+def update_records(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    validated = chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues)
+    return chg.update_records(lg.teams, validated)
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return chg.cascade_delete(lg.change_requests, {t: lg.table(t) for t in chg.ENTITY_TABLES.values()}
+                              | {"predictions": lg.predictions, "player_predictions": lg.player_predictions})
+
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return sinks.export_json(lg.fixtures, lg.teams, lg.venues)
