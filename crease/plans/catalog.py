@@ -8,6 +8,7 @@ Nothing here collects fact rows to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators import performances as perf
 from crease.operators import stats
@@ -385,3 +386,78 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     lg = _league(spark, root)
     return sinks.export_json(lg.fixtures, lg.teams, lg.venues)
+
+
+# --- models -------------------------------------------------------------------------------
+
+from crease.plans import modeling
+from crease.plans import training
+
+
+def holdout_split(spark: SparkSession, root: str, seed: int = 42, fraction: float = 0.2) -> DataFrame:
+    return modeling.holdout_split(_league(spark, root).fixtures, seed, fraction)
+
+
+def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.one_hot_encode(_league(spark, root).fixtures, "pitch_type")
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.standardize(_league(spark, root).fixtures)
+
+
+def _test_scores(spark: SparkSession, root: str, name: str, columns: list[str], **params) -> DataFrame:
+    fitted = training.fit_or_load(spark, root, name, **params)
+    training.report(fitted)
+    return fitted.test_scores().select(*columns)
+
+
+def train_match_model(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Test matches with label, team1-win probability and predicted class; logs holdout accuracy."""
+    return _test_scores(spark, root, "match", ["match_id", "label", "probability", "prediction"], **params)
+
+
+def train_score_model(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Test innings with final score and raw estimate; logs holdout MAE, RMSE and R-squared."""
+    return _test_scores(spark, root, "score", ["match_id", "batting_team_id", "final_score", "prediction"],
+                        **params)
+
+
+def train_batting_model(spark: SparkSession, root: str, **params) -> DataFrame:
+    return _test_scores(spark, root, "batting", ["scorecard_id", "runs_scored", "prediction"], **params)
+
+
+def train_bowling_model(spark: SparkSession, root: str, **params) -> DataFrame:
+    return _test_scores(spark, root, "bowling", ["scorecard_id", "wickets_taken", "prediction"], **params)
+
+
+def train_all_models(spark: SparkSession, root: str, **params_by_model) -> DataFrame:
+    metrics_df, _ = training.train_all_models(spark, root, **params_by_model)
+    return metrics_df
+
+
+def tune_match_model(spark: SparkSession, root: str, **kwargs) -> DataFrame:
+    return training.tune_match_model(spark, root, **kwargs)
+
+
+def model_roundtrip(spark: SparkSession, root: str, **params_by_model) -> DataFrame:
+    """Each model saved to its own folder, reloaded, and its test rows scored by both."""
+    from crease.plans.store import ModelStore, load_model
+
+    store = ModelStore(spark, root)
+    parts = []
+    for name in ("match", "score", "batting", "bowling"):
+        fitted = training.fit_or_load(spark, root, name, store=store, **params_by_model.get(name, {}))
+        path = store.save(fitted.model, store.new_folder(f"roundtrip-{name}"))
+        loaded = load_model(spark, path, fitted.model.spec)
+        keys = list(fitted.model.spec.keys)
+        a = fitted.model.score(fitted.split.test).select(*keys, F.col("prediction").alias("_a"))
+        b = loaded.score(fitted.split.test).select(*keys, F.col("prediction").alias("_b"))
+        both = a.join(b, keys, "full_outer")
+        parts.append(both.agg(
+            F.count(F.lit(1)).alias("rows_scored"),
+            F.count_if(~F.equal_null(F.col("_a"), F.col("_b"))).alias("rows_differing"),
+        ).select(F.lit(name).alias("model"), F.lit(fitted.model.discipline).cast("string").alias("discipline"),
+                 "rows_scored", "rows_differing"))
+    from functools import reduce as _reduce
+    return _reduce(DataFrame.unionByName, parts)
