@@ -298,3 +298,83 @@ SELECT c.scorecard_id, c.match_id, c.player_id, c.opposition_id, c.venue_id,
 FROM ctx c LEFT JOIN pp USING (player_id) LEFT JOIN tp ON tp.team_id = c.opposition_id
 WHERE c.innings_type = 'bowling'
 """
+
+
+def player_request_features(requests: DataFrame, fixtures: DataFrame, players: DataFrame, teams: DataFrame,
+                            player_profile: DataFrame, team_profile: DataFrame) -> DataFrame:
+    """Serving features of valid player requests, with home judged by the team's home ground.
+
+    ``requests`` carries request_id, match_id, player_id and performance_type
+    of requests already validated ok.
+    """
+    fx = fixtures.select("match_id", "team1_id", "team2_id", "venue_id", "is_day_night", "pitch_type")
+    own = players.select("player_id", "team_id").join(
+        teams.select("team_id", "home_venue_id"), "team_id", "left")
+    rows = requests.select("request_id", "match_id", "player_id", "performance_type") \
+        .join(fx, "match_id").join(own, "player_id")
+    t = F.col("team_id")
+    rows = rows.withColumns({
+        "opposition_id": F.when(t == F.col("team1_id"), F.col("team2_id")).otherwise(F.col("team1_id")),
+        "is_home_ground": F.when(F.col("venue_id") == F.col("home_venue_id"), 1).otherwise(0),
+    })
+    pp = player_profile.select("player_id", F.lit(True).alias("_p_found"), *[
+        F.col(c).alias(f"_p_{c}") for c in ("batting_avg", "strike_rate", "recent_batting_form", "bowling_avg",
+                                            "economy_rate", "recent_bowling_form", "experience")])
+    tp = team_profile.select(F.col("team_id").alias("opposition_id"), F.lit(True).alias("_t_found"),
+                             F.col("avg_economy").alias("_t_avg_economy"), F.col("avg_score").alias("_t_avg_score"))
+    rows = rows.join(pp, "player_id", "left").join(tp, "opposition_id", "left")
+    bat = F.col("performance_type") == "batting"
+    b, w = BATTING_DEFAULTS, BOWLING_DEFAULTS
+
+    def by_discipline(bat_col: str, bowl_col: str, bat_default, bowl_default, found: str) -> Column:
+        return F.when(bat, _pick(found, bat_col, bat_default)).otherwise(_pick(found, bowl_col, bowl_default))
+
+    return rows.select(
+        "request_id", "match_id", "player_id", "performance_type", "opposition_id", "is_home_ground",
+        by_discipline("_p_batting_avg", "_p_bowling_avg", b["avg"], w["avg"], "_p_found").alias("player_avg"),
+        by_discipline("_p_strike_rate", "_p_economy_rate", b["rate"], w["rate"], "_p_found").alias("player_rate"),
+        by_discipline("_p_recent_batting_form", "_p_recent_bowling_form", b["form"], w["form"],
+                      "_p_found").alias("recent_form"),
+        _pick("_p_found", "_p_experience", b["experience"]).cast("int").alias("experience"),
+        by_discipline("_t_avg_economy", "_t_avg_score", b["opposition"], w["opposition"],
+                      "_t_found").alias("opposition_avg"),
+        *[c.alias(n) for n, c in _conditions().items()],
+        F.lit("top_order").alias("batting_position"),
+        F.lit("medium").alias("bowling_style"),
+        "venue_id",
+    )
+
+
+PLAYER_REQUEST_FEATURE_COLUMNS = [
+    "request_id", "match_id", "player_id", "performance_type", "opposition_id", "is_home_ground", "player_avg",
+    "player_rate", "recent_form", "experience", "opposition_avg", "is_day_night", "pitch_type",
+    "batting_position", "bowling_style"]
+
+
+def player_request_sql(validated_sql: str) -> str:
+    return f"""
+WITH {validated_sql}, tp AS ({stats.TEAM_PROFILE_SQL}), pp AS ({stats.PLAYER_PROFILE_SQL}),
+r AS (
+  SELECT v.request_id, v.match_id, v.player_id, v.performance_type, p.team_id, f.team1_id, f.team2_id,
+         f.venue_id, f.is_day_night, f.pitch_type, t.home_venue_id
+  FROM validated v JOIN fixtures f USING (match_id) JOIN players p USING (player_id)
+  LEFT JOIN teams t ON t.team_id = p.team_id
+  WHERE v.status = 'ok' AND v.kind = 'player'
+),
+o AS (SELECT *, CASE WHEN team_id = team1_id THEN team2_id ELSE team1_id END AS opposition_id FROM r)
+SELECT o.request_id, o.match_id, o.player_id, o.performance_type, o.opposition_id,
+       CASE WHEN o.venue_id = o.home_venue_id THEN 1 ELSE 0 END AS is_home_ground,
+       CASE WHEN o.performance_type = 'batting' THEN (CASE WHEN pp.player_id IS NULL THEN 25.0 ELSE pp.batting_avg END)
+            ELSE (CASE WHEN pp.player_id IS NULL THEN 30.0 ELSE pp.bowling_avg END) END AS player_avg,
+       CASE WHEN o.performance_type = 'batting' THEN (CASE WHEN pp.player_id IS NULL THEN 125.0 ELSE pp.strike_rate END)
+            ELSE (CASE WHEN pp.player_id IS NULL THEN 8.0 ELSE pp.economy_rate END) END AS player_rate,
+       CASE WHEN o.performance_type = 'batting'
+            THEN (CASE WHEN pp.player_id IS NULL THEN 0.5 ELSE pp.recent_batting_form END)
+            ELSE (CASE WHEN pp.player_id IS NULL THEN 0.5 ELSE pp.recent_bowling_form END) END AS recent_form,
+       CASE WHEN pp.player_id IS NULL THEN 20 ELSE pp.experience END AS experience,
+       CASE WHEN o.performance_type = 'batting' THEN (CASE WHEN tp.team_id IS NULL THEN 8.0 ELSE tp.avg_economy END)
+            ELSE (CASE WHEN tp.team_id IS NULL THEN 160.0 ELSE tp.avg_score END) END AS opposition_avg,
+       coalesce(o.is_day_night, false) AS is_day_night, coalesce(o.pitch_type, 'balanced') AS pitch_type,
+       'top_order' AS batting_position, 'medium' AS bowling_style
+FROM o LEFT JOIN pp USING (player_id) LEFT JOIN tp ON tp.team_id = o.opposition_id
+"""

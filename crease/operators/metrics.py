@@ -53,7 +53,9 @@ def classification_report(rows: DataFrame, label: str = "label", prediction: str
     p0, r0 = _safe_ratio(tn, tn + fn), _safe_ratio(tn, tn + fp)
     f1_1, f1_0 = _f1(p1, r1), _f1(p0, r0)
     s1, s0 = tp + fn, tn + fp
-    w = lambda a, b: _safe_ratio(a * s0 + b * s1, n)
+
+    def w(a: Column, b: Column) -> Column:
+        return _safe_ratio(a * s0 + b * s1, n)
 
     def row(name: str, precision, recall, f1, support) -> Column:
         return F.struct(F.lit(name).alias("row_label"), precision.cast("double").alias("precision"),

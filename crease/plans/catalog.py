@@ -461,3 +461,64 @@ def model_roundtrip(spark: SparkSession, root: str, **params_by_model) -> DataFr
                  "rows_scored", "rows_differing"))
     from functools import reduce as _reduce
     return _reduce(DataFrame.unionByName, parts)
+
+
+# --- serving, evaluation and refresh -------------------------------------------------------
+
+import datetime as _dt
+
+from crease.plans import evaluation, refresh, serving
+from crease.plans.store import ModelStore
+
+
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def player_request_features(spark: SparkSession, root: str) -> DataFrame:
+    inputs = serving.serving_inputs(spark, root)
+    return serving.player_request_rows(inputs).select(*feat.PLAYER_REQUEST_FEATURE_COLUMNS)
+
+
+def predict_scores(spark: SparkSession, root: str, **params) -> DataFrame:
+    model = training.fit_or_load(spark, root, "score", **params).model
+    return serving.predict_scores(serving.serving_inputs(spark, root), model)
+
+
+def predict_matches(spark: SparkSession, root: str, run_time: _dt.datetime | None = None, client=None,
+                    **params_by_model) -> DataFrame:
+    """Answer match requests: reuse stored predictions, score and explain the rest, append them."""
+    store = ModelStore(spark, root)
+    match = training.fit_or_load(spark, root, "match", store=store, **params_by_model.get("match", {})).model
+    score = training.fit_or_load(spark, root, "score", store=store, **params_by_model.get("score", {})).model
+    inputs = serving.serving_inputs(spark, root)
+    log = serving.AppendLog(inputs.league.predictions, f"{store.base}/appended/predictions")
+    answer, new_rows = serving.predict_matches(inputs, log.current(spark), match, score, run_time or _now(), client)
+    log.append(new_rows)
+    return answer
+
+
+def predict_players(spark: SparkSession, root: str, run_time: _dt.datetime | None = None, client=None,
+                    **params_by_model) -> DataFrame:
+    """Answer player requests: reuse stored predictions, score and explain the rest, append them."""
+    store = ModelStore(spark, root)
+    models = {d: training.fit_or_load(spark, root, d, store=store, **params_by_model.get(d, {})).model
+              for d in ("batting", "bowling")}
+    inputs = serving.serving_inputs(spark, root)
+    log = serving.AppendLog(inputs.league.player_predictions, f"{store.base}/appended/player_predictions")
+    answer, new_rows = serving.predict_players(inputs, log.current(spark), models, run_time or _now(), client)
+    log.append(new_rows)
+    return answer.select("player_prediction_id", "match_id", "player_id", "performance_type", "predicted_runs",
+                         "predicted_wickets", "confidence", "reasoning", "created_at", "reused")
+
+
+def evaluate_all_models(spark: SparkSession, root: str, report_time: _dt.datetime | None = None,
+                        **params_by_model) -> DataFrame:
+    return evaluation.evaluate_all_models(spark, root, report_time, **params_by_model)
+
+
+def refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Teams with refreshed statistics, after writing new snapshots of teams, players and venues."""
+    store = ModelStore(spark, root)
+    paths = refresh.write_refreshed(_league(spark, root), store.new_folder("refreshed"))
+    return spark.read.parquet(paths["teams"])

@@ -54,7 +54,9 @@ def write_snapshot(df: DataFrame, path: str) -> str:
 
 def export_json(fixtures: DataFrame, teams: DataFrame, venues: DataFrame) -> DataFrame:
     """(match_id, json): each fixture with team and venue names as a JSON object that keeps NULLs."""
-    names = lambda df, k, alias: df.select(F.col(k).alias(alias[0]), F.col("name").alias(alias[1]))
+    def names(df: DataFrame, k: str, alias: tuple[str, str]) -> DataFrame:
+        return df.select(F.col(k).alias(alias[0]), F.col("name").alias(alias[1]))
+
     rows = (fixtures
             .join(names(teams, "team_id", ("team1_id", "team1_name")), "team1_id", "left")
             .join(names(teams, "team_id", ("team2_id", "team2_name")), "team2_id", "left")
