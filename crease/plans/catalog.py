@@ -522,3 +522,13 @@ def refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
     store = ModelStore(spark, root)
     paths = refresh.write_refreshed(_league(spark, root), store.new_folder("refreshed"))
     return spark.read.parquet(paths["teams"])
+
+
+def stream_match_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Matches needing a prediction, from the request feed read as a stream (exactly once across restarts)."""
+    from crease.streaming.match_requests import run_first_requests
+
+    lg = _league(spark, root)
+    base = f"{ModelStore(spark, root).base}/streams/match_requests"
+    return run_first_requests(spark, root, "prediction_requests.parquet", lg.fixtures, lg.players,
+                              lg.predictions, f"{base}/sink", f"{base}/checkpoint")
