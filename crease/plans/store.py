@@ -1,6 +1,6 @@
 """Saved models and profiles of one league store.
 
-Models live under ``<spark.checkpoint.dir>/crease-models/<store id>``, where
+Models live under ``<spark.checkpoint.dir>/crease-store/<store id>``, where
 the store id is a digest of the tables' location and files, so models fitted
 on other tables are never picked up.  Every save goes to a new folder and is
 recorded in a small registry table (one JSON row per save); loading takes the
@@ -45,7 +45,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root
-        self.base = base or f"{checkpoint_root(spark)}/crease-models/{store_id(spark, root)}"
+        self.base = base or f"{checkpoint_root(spark)}/crease-store/{store_id(spark, root)}"
 
     @property
     def registry(self) -> str:

@@ -14,10 +14,15 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "crease") -> SparkSession:
-    """A session tuned for this library: UTC clock, AQE on, no web UI."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "crease",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session tuned for this library: UTC clock, AQE on, no web UI.
+
+    ``checkpoint_dir`` sets the shared folder for a session started here (for
+    example a private folder per test run); otherwise the cluster's setting
+    is kept.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -28,24 +33,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is read as is.
-    Only when it is unset (local runs, tests) a private folder is created and
-    registered, so later calls in the same session agree.
+    Only when it is unset (local runs) a private folder is created and
+    registered as the context's checkpoint folder, so later calls in the same
+    session agree.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         root = tempfile.mkdtemp(prefix="crease-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")

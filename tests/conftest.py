@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 import datetime as dt
 
 import duckdb
@@ -24,7 +25,10 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8, app_name="crease-tests")
+    # a private shared folder per test session, so saved models and appended
+    # predictions of other runs are never read
+    folder = tempfile.mkdtemp(prefix="crease-test-checkpoints-")
+    s = build_session("local[4]", shuffle_partitions=8, app_name="crease-tests", checkpoint_dir=folder)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
