@@ -45,15 +45,18 @@ def union_disciplines(scorecards: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Long performance rows, one per discipline performed in a played match.
 
     Stored copies (rows sharing ``scorecard_id``) count once.  Copies share
-    their match, so the de-duplication keys on ``(match_id, scorecard_id)``
-    and reuses the join's partitioning by ``match_id``; no extra shuffle.
+    their match, so scorecards are hash-partitioned by ``match_id`` once: the
+    de-duplication on ``(match_id, scorecard_id)`` and a sort-merge join with
+    the played fixtures both reuse that partitioning.  Every consumer reads
+    the same columns, so a job that needs these rows twice (career
+    aggregates and recent form) reuses the one shuffle.
     """
     played = played_fixtures(fixtures).select("match_id", "match_date")
-    sc = scorecards.select(
-        "scorecard_id", "player_id", "match_id", "runs_scored", "balls_faced",
-        "overs_bowled", "wickets_taken", "runs_conceded",
-    )
-    base = sc.join(played, "match_id").dropDuplicates(["match_id", "scorecard_id"])
+    sc = (scorecards.select("scorecard_id", "player_id", "match_id", "runs_scored", "balls_faced",
+                            "overs_bowled", "wickets_taken", "runs_conceded")
+          .repartition("match_id")
+          .dropDuplicates(["match_id", "scorecard_id"]))
+    base = sc.join(played, "match_id")
 
     balls = F.coalesce(F.col("balls_faced"), F.lit(0))
     overs = true_overs(F.col("overs_bowled"))
