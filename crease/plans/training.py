@@ -175,7 +175,7 @@ def tuning_grid(tree_counts=TREE_COUNTS, max_depths=MAX_DEPTHS, min_splits=MIN_S
 
 def tune_match_model(spark: SparkSession, root: str, store: ModelStore | None = None,
                      grid: list[tuple[int, int | None, int, int]] | None = None, folds: int = FOLDS,
-                     parallelism: int = 2, seed: int = M.DEFAULT_SEED) -> DataFrame:
+                     parallelism: int = 4, seed: int = M.DEFAULT_SEED) -> DataFrame:
     """5-fold grid search of a random-forest match classifier by mean accuracy.
 
     Folds are fixed per match id.  Spark ML forests take no minimum number of
