@@ -342,3 +342,65 @@ SELECT p.venue_id, avg(p.team1_score) AS avg_score,
 FROM played p LEFT JOIN w USING (match_id)
 GROUP BY p.venue_id
 """
+
+
+# ---------------------------------------------------------------------------
+# Rivalries and the toss
+# ---------------------------------------------------------------------------
+
+def head_to_head(appearances: DataFrame, n: int = DEFAULT_FORM_MATCHES) -> DataFrame:
+    """Per (team, opponent) pair that met: meetings, wins, win rate and the win share of the last n meetings.
+
+    Both directions of a pair appear (A against B and B against A).  The
+    last-n share uses the same map-side group limit as the form statistics.
+    """
+    agg = appearances.groupBy("team_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("meetings"), F.count_if("won").alias("wins"))
+    w = Window.partitionBy("team_id", "opponent_id").orderBy(F.col("match_date").desc(), F.col("match_id").desc())
+    last = (appearances.select("team_id", "opponent_id", "match_date", "match_id", "won")
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+            .groupBy("team_id", "opponent_id").agg(F.avg(F.col("won").cast("double")).alias("recent_win_share")))
+    return agg.join(last, ["team_id", "opponent_id"]).select(
+        "team_id", "opponent_id", "meetings", "wins", (F.col("wins") / F.col("meetings")).alias("win_rate"),
+        "recent_win_share")
+
+
+HEAD_TO_HEAD_SQL = f"""
+WITH ta AS ({TEAM_APPEARANCES_SQL}),
+agg AS (SELECT team_id, opponent_id, count(*) AS meetings, count(*) FILTER (WHERE won) AS wins
+        FROM ta GROUP BY team_id, opponent_id),
+r AS (SELECT team_id, opponent_id, won,
+             row_number() OVER (PARTITION BY team_id, opponent_id ORDER BY match_date DESC, match_id DESC) AS rn
+      FROM ta),
+last AS (SELECT team_id, opponent_id, avg(won::DOUBLE) AS recent_win_share FROM r WHERE rn <= 5
+         GROUP BY team_id, opponent_id)
+SELECT a.team_id, a.opponent_id, a.meetings, a.wins, a.wins / a.meetings AS win_rate, l.recent_win_share
+FROM agg a JOIN last l USING (team_id, opponent_id)
+"""
+
+
+def toss_impact(fixtures: DataFrame) -> DataFrame:
+    """Per venue and toss decision: played matches with a known toss and how often the toss winner won.
+
+    Only decisions exactly 'bat' or 'field' by a toss winner on either side
+    count; a tie (no winner) counts as a match the toss winner did not win.
+    """
+    from crease.operators.performances import played_fixtures
+
+    toss = F.col("toss_winner_id")
+    rows = played_fixtures(fixtures).where(
+        F.col("toss_decision").isin("bat", "field") & ((toss == F.col("team1_id")) | (toss == F.col("team2_id"))))
+    return rows.groupBy("venue_id", "toss_decision").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("winner_id") == toss).alias("toss_winner_wins"),
+    ).withColumn("toss_win_rate", F.col("toss_winner_wins") / F.col("matches"))
+
+
+TOSS_IMPACT_SQL = f"""
+SELECT venue_id, toss_decision, count(*) AS matches,
+       count(*) FILTER (WHERE winner_id = toss_winner_id) AS toss_winner_wins,
+       count(*) FILTER (WHERE winner_id = toss_winner_id) / count(*) AS toss_win_rate
+FROM ({PLAYED_FIXTURES_SQL})
+WHERE toss_decision IN ('bat', 'field') AND toss_winner_id IN (team1_id, team2_id)
+GROUP BY venue_id, toss_decision
+"""

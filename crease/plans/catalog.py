@@ -532,3 +532,13 @@ def stream_match_requests(spark: SparkSession, root: str) -> DataFrame:
     base = f"{ModelStore(spark, root).base}/streams/match_requests"
     return run_first_requests(spark, root, "prediction_requests.parquet", lg.fixtures, lg.players,
                               lg.predictions, f"{base}/sink", f"{base}/checkpoint")
+
+
+def head_to_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Each team's record against each opponent it met, with the win share of their last n meetings."""
+    return stats.head_to_head(perf.team_appearances(_league(spark, root).fixtures), n)
+
+
+def toss_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How often the toss winner wins, per venue and toss decision."""
+    return stats.toss_impact(_league(spark, root).fixtures)

@@ -78,6 +78,6 @@ def rows_of_sql(root: str, sql: str) -> list[tuple]:
 
 def assert_same(df, root: str, sql: str):
     got, want = rows_of_spark(df), rows_of_sql(root, sql)
-    assert len(got) == len(want), f"{len(got)} rows vs oracle {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} from DuckDB"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

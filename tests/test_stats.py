@@ -24,6 +24,8 @@ CASES = [
     ("player_bowling_form", stats.PLAYER_BOWLING_FORM_SQL),
     ("player_profile", stats.PLAYER_PROFILE_SQL),
     ("venue_stats", stats.VENUE_STATS_SQL),
+    ("head_to_head", stats.HEAD_TO_HEAD_SQL),
+    ("toss_impact", stats.TOSS_IMPACT_SQL),
 ]
 
 
