@@ -7,12 +7,24 @@ Nothing here collects fact rows to the driver.
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators import browse, estimates, integrity, metrics, stats
+from crease.operators import features as feat
+from crease.operators import fixtures as fx
 from crease.operators import performances as perf
-from crease.operators import stats
-from crease.sources.tables import League, scan_tables as _scan
+from crease.operators import requests as req
+from crease.plans import evaluation, modeling, refresh, serving, training
+from crease.plans.store import ModelStore, load_model
+from crease.sources import changes as chg
+from crease.sources import sinks
+from crease.sources.tables import League
+from crease.sources.tables import scan_tables as _scan
+from crease.streaming.match_requests import run_first_requests
 
 
 def _league(spark: SparkSession, root: str) -> League:
@@ -111,9 +123,6 @@ def venue_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # --- fixture transforms and feature tables --------------------------------------
 
-from crease.operators import features as feat
-from crease.operators import fixtures as fx
-
 
 def default_toss(spark: SparkSession, root: str) -> DataFrame:
     return fx.default_toss(_league(spark, root).fixtures).select(
@@ -173,8 +182,6 @@ def bowling_features(spark: SparkSession, root: str) -> DataFrame:
 
 # --- request feed ----------------------------------------------------------------
 
-from crease.operators import requests as req
-
 
 def _validated(lg: League) -> DataFrame:
     return req.validate_requests(lg.prediction_requests, lg.fixtures, lg.players)
@@ -196,8 +203,6 @@ def reuse_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 # --- browsing ----------------------------------------------------------------------
 
-from crease.operators import browse
-
 
 def filter_players(spark: SparkSession, root: str, team_id: int | None = None,
                    role: str | None = None) -> DataFrame:
@@ -273,8 +278,6 @@ def display_labels(spark: SparkSession, root: str) -> DataFrame:
 
 # --- estimates and explanations ------------------------------------------------------
 
-from crease.operators import estimates
-
 
 def score_interval(spark: SparkSession, root: str) -> DataFrame:
     return estimates.score_interval(_league(spark, root).fixtures)
@@ -304,8 +307,6 @@ def explanation_sections(spark: SparkSession, root: str) -> DataFrame:
 
 # --- metrics of stored predictions ------------------------------------------------------
 
-from crease.operators import metrics
-
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     lg = _league(spark, root)
@@ -336,8 +337,6 @@ def grade_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 # --- integrity -------------------------------------------------------------------------
 
-from crease.operators import integrity
-
 
 def integrity_check(spark: SparkSession, root: str) -> DataFrame:
     lg = _league(spark, root)
@@ -346,9 +345,6 @@ def integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 # --- change feed ---------------------------------------------------------------------------
 
-from crease.sources import changes as chg
-from crease.sources import sinks
-
 
 def ingest_json(spark: SparkSession, root: str) -> DataFrame:
     return chg.ingest_json(_league(spark, root).change_requests)
@@ -390,9 +386,6 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 # --- models -------------------------------------------------------------------------------
 
-from crease.plans import modeling
-from crease.plans import training
-
 
 def holdout_split(spark: SparkSession, root: str, seed: int = 42, fraction: float = 0.2) -> DataFrame:
     return modeling.holdout_split(_league(spark, root).fixtures, seed, fraction)
@@ -442,8 +435,6 @@ def tune_match_model(spark: SparkSession, root: str, **kwargs) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, root: str, **params_by_model) -> DataFrame:
     """Each model saved to its own folder, reloaded, and its test rows scored by both."""
-    from crease.plans.store import ModelStore, load_model
-
     store = ModelStore(spark, root)
     parts = []
     for name in ("match", "score", "batting", "bowling"):
@@ -459,17 +450,11 @@ def model_roundtrip(spark: SparkSession, root: str, **params_by_model) -> DataFr
             F.count_if(~F.equal_null(F.col("_a"), F.col("_b"))).alias("rows_differing"),
         ).select(F.lit(name).alias("model"), F.lit(fitted.model.discipline).cast("string").alias("discipline"),
                  "rows_scored", "rows_differing"))
-    from functools import reduce as _reduce
-    return _reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- serving, evaluation and refresh -------------------------------------------------------
 
-import datetime as _dt
-
-from crease.plans import evaluation, refresh, serving
-from crease.plans.store import ModelStore
-
 
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -526,8 +511,6 @@ def refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_match_requests(spark: SparkSession, root: str) -> DataFrame:
     """Matches needing a prediction, from the request feed read as a stream (exactly once across restarts)."""
-    from crease.streaming.match_requests import run_first_requests
-
     lg = _league(spark, root)
     base = f"{ModelStore(spark, root).base}/streams/match_requests"
     return run_first_requests(spark, root, "prediction_requests.parquet", lg.fixtures, lg.players,
