@@ -525,3 +525,10 @@ def head_to_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def toss_impact(spark: SparkSession, root: str) -> DataFrame:
     """How often the toss winner wins, per venue and toss decision."""
     return stats.toss_impact(_league(spark, root).fixtures)
+
+
+def explain_predictions(spark: SparkSession, root: str, client=None) -> DataFrame:
+    """Each stored match prediction with its prompt and a generated explanation (the client's text or a notice)."""
+    lg = _league(spark, root)
+    prompts = estimates.explanation_prompts(lg.predictions, lg.fixtures)
+    return serving.explain_predictions(prompts, "prompt", client)

@@ -175,6 +175,18 @@ def test_explainer_fallbacks(spark):
     assert serving.explain_predictions(df, "prompt").first().reasoning == serving.NO_GENERATOR
 
 
+def test_explanations_of_stored_predictions(spark, sf001):
+    assert_same(catalog.explain_predictions(spark, sf001), sf001, serving.OFFLINE_EXPLANATIONS_SQL)
+
+    class Echo:
+        # a stand-in generator for the test: answers with the prompt's first line
+        def explain(self, prompt):
+            return prompt.split("\n")[0]
+
+    rows = catalog.explain_predictions(spark, sf001, client=Echo()).collect()
+    assert rows and all(r.reasoning == r.prompt.split("\n")[0] for r in rows)
+
+
 def test_refresh_matches_sql(spark, sf001):
     assert_same(catalog.refresh_profiles(spark, sf001), sf001, refresh.REFRESHED_TEAMS_SQL)
 
