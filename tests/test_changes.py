@@ -130,3 +130,20 @@ def test_export_writes_json_lines(spark, sf0001, tmp_path):
     back = spark.read.text(out)
     assert back.count() == catalog.scan_tables(spark, sf0001).count()
     assert back.where(F.col("value").startswith("{")).count() == back.count()
+
+
+import pytest
+from tests.conftest import assert_same
+
+FEED_CASES = [("ingest_json", chg.INGEST_JSON_SQL), ("validate_records", chg.VALIDATE_RECORDS_SQL),
+              ("validate_match_records", chg.VALIDATE_MATCH_RECORDS_SQL)]
+
+
+@pytest.mark.parametrize("name,sql", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+def test_feed_matches_sql(spark, sf001, name, sql):
+    assert_same(getattr(catalog, name)(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name,sql", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+def test_feed_matches_sql_on_odd_rows(spark, odd, name, sql):
+    assert_same(getattr(catalog, name)(spark, odd), odd, sql)
