@@ -64,6 +64,14 @@ def test_pages(spark, sf001):
     assert {r.total_count for r in p3} == {total}
 
 
+def test_deep_pages_number_rows_in_parallel(spark, sf001, monkeypatch):
+    top_k = catalog.slice_rows(spark, sf001, offset=1500, limit=40).orderBy("position").collect()
+    monkeypatch.setattr(browse, "TOP_K_PAGE_ROWS", 10)
+    deep = catalog.slice_rows(spark, sf001, offset=1500, limit=40).orderBy("position").collect()
+    assert [tuple(r) for r in deep] == [tuple(r) for r in top_k]
+    assert [r.position for r in deep] == list(range(1501, 1541))
+
+
 def test_hand_worked_bands(spark):
     df = spark.createDataFrame([(160.5,), (4.5,), (2.5,), (6.2,), (-0.4,)], "p double")
     s = df.select(*[c.alias(n) for n, c in rounding.score_interval(F.col("p")).items()]).collect()
