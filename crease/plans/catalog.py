@@ -350,38 +350,68 @@ def ingest_json(spark: SparkSession, root: str) -> DataFrame:
     return chg.ingest_json(_league(spark, root).change_requests)
 
 
+def _job_folder(spark: SparkSession, root: str, kind: str) -> str:
+    """A new output folder of this league's job store."""
+    return ModelStore(spark, root).new_folder(kind)
+
+
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Team and player changes accepted or rejected with reasons; rejected ones are written to quarantine."""
     lg = _league(spark, root)
-    return chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues).select(
-        "change_id", "entity", "accepted", "reasons")
+    validated = chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues)
+    chg.quarantine(validated).write.parquet(_job_folder(spark, root, "quarantine-records"))
+    return validated.select("change_id", "entity", "accepted", "reasons")
 
 
 def validate_match_records(spark: SparkSession, root: str) -> DataFrame:
+    """Match changes accepted or rejected with reasons; rejected ones are written to quarantine."""
     lg = _league(spark, root)
-    return chg.validate_match_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues).select(
-        "change_id", "action", "accepted", "reasons")
+    validated = chg.validate_match_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues)
+    chg.quarantine(validated).write.parquet(_job_folder(spark, root, "quarantine-matches"))
+    return validated.select("change_id", "action", "accepted", "reasons")
 
 
 def append_records(spark: SparkSession, root: str) -> DataFrame:
+    """New fixtures from accepted creates, written as the rows this snapshot adds to the stored fixtures.
+
+    The next snapshot of fixtures is the stored table plus the written folder;
+    keys are computed from the stored table, so a rerun gives the same keys.
+    """
     lg = _league(spark, root)
-    return chg.append_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues)
+    rows = chg.append_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues)
+    folder = _job_folder(spark, root, "fixtures-appended")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def update_records(spark: SparkSession, root: str) -> DataFrame:
+    """Teams after accepted updates and patches, written as a new snapshot with a report of unknown targets."""
     lg = _league(spark, root)
     validated = chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues)
-    return chg.update_records(lg.teams, validated)
+    updated = chg.update_records(lg.teams, validated)
+    folder = _job_folder(spark, root, "teams-updated")
+    updated.write.parquet(f"{folder}/teams")
+    chg.unknown_targets(validated.where(F.col("entity") == "team")).write.parquet(f"{folder}/unknown_targets")
+    return spark.read.schema(updated.schema).parquet(f"{folder}/teams")
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed by delete changes, transitively; new snapshots of every table are written without them."""
     lg = _league(spark, root)
-    return chg.cascade_delete(lg.change_requests, {t: lg.table(t) for t in chg.ENTITY_TABLES.values()}
-                              | {"predictions": lg.predictions, "player_predictions": lg.player_predictions})
+    tables = {t: lg.table(t) for t in chg.ENTITY_TABLES.values()} | {
+        "predictions": lg.predictions, "player_predictions": lg.player_predictions}
+    folder = _job_folder(spark, root, "after-delete")
+    for name, df in chg.after_delete(lg.change_requests, tables).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return chg.cascade_delete(lg.change_requests, tables)
 
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each fixture as a JSON object with names, also written as JSON-lines files."""
     lg = _league(spark, root)
-    return sinks.export_json(lg.fixtures, lg.teams, lg.venues)
+    objects = sinks.export_json(lg.fixtures, lg.teams, lg.venues)
+    sinks.write_json_lines(objects, _job_folder(spark, root, "fixtures-json"))
+    return objects
 
 
 # --- models -------------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Saved models and profiles of one league store.
+"""Saved models and job outputs of one league store.
 
 Models live under ``<spark.checkpoint.dir>/crease-store/<store id>``, where
 the store id is a digest of the tables' location and files, so models fitted

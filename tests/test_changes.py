@@ -148,3 +148,34 @@ def test_feed_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", FEED_CASES, ids=[c[0] for c in FEED_CASES])
 def test_feed_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(catalog, name)(spark, odd), odd, sql)
+
+
+def test_no_remaining_row_refers_to_a_removed_key(spark, sf001):
+    lg = catalog._league(spark, sf001)
+    tables = {t: lg.table(t) for t in chg.ENTITY_TABLES.values()} | {
+        "predictions": lg.predictions, "player_predictions": lg.player_predictions}
+    removed = chg.deleted_keys(lg.change_requests, tables)
+    after = chg.after_delete(lg.change_requests, tables)
+    gone = {t: {r[0] for r in df.collect()} for t, df in removed.items()}
+    assert gone["fixtures"] and gone["scorecards"]
+    checks = [("players", "team_id", "teams"), ("scorecards", "match_id", "fixtures"),
+              ("scorecards", "player_id", "players"), ("predictions", "match_id", "fixtures"),
+              ("predictions", "predicted_winner_id", "teams"), ("player_predictions", "match_id", "fixtures"),
+              ("player_predictions", "player_id", "players"), ("fixtures", "venue_id", "venues"),
+              ("teams", "home_venue_id", "venues")]
+    for child, column, parent in checks:
+        left = {r[0] for r in after[child].select(column).collect()}
+        assert not (left & gone[parent]), (child, column)
+    for column in ("team1_id", "team2_id", "toss_winner_id", "winner_id"):
+        assert not ({r[0] for r in after["fixtures"].select(column).collect()} & gone["teams"])
+
+
+def test_feed_jobs_write_their_outputs(spark, sf001):
+    from crease.plans.store import ModelStore
+
+    base = ModelStore(spark, sf001).base
+    rejected = catalog.validate_records(spark, sf001).where("not accepted").count()
+    written = spark.read.parquet(f"{base}/quarantine-records/*").count()
+    assert rejected > 0 and written >= rejected
+    exported = catalog.export_json(spark, sf001).count()
+    assert spark.read.text(f"{base}/fixtures-json/*").count() >= exported
