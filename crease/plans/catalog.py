@@ -401,9 +401,11 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     tables = {t: lg.table(t) for t in chg.ENTITY_TABLES.values()} | {
         "predictions": lg.predictions, "player_predictions": lg.player_predictions}
     folder = _job_folder(spark, root, "after-delete")
-    for name, df in chg.after_delete(lg.change_requests, tables).items():
+    # the removed keys are few; materialise them once for the result and all seven snapshots
+    removed = chg.cascade_delete(lg.change_requests, tables).checkpoint()
+    for name, df in chg.after_delete(lg.change_requests, tables, chg.removed_by_table(removed)).items():
         df.write.parquet(f"{folder}/{name}.parquet")
-    return chg.cascade_delete(lg.change_requests, tables)
+    return removed
 
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
