@@ -355,20 +355,26 @@ def _job_folder(spark: SparkSession, root: str, kind: str) -> str:
     return ModelStore(spark, root).new_folder(kind)
 
 
+def _write_validated(validated: DataFrame, folder: str) -> DataFrame:
+    """Write validated changes once, split by ``accepted``: the ``accepted=false`` part is the quarantine."""
+    validated.write.partitionBy("accepted").parquet(folder)
+    return validated.sparkSession.read.schema(validated.schema).parquet(folder)
+
+
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
     """Team and player changes accepted or rejected with reasons; rejected ones are written to quarantine."""
     lg = _league(spark, root)
     validated = chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues)
-    chg.quarantine(validated).write.parquet(_job_folder(spark, root, "quarantine-records"))
-    return validated.select("change_id", "entity", "accepted", "reasons")
+    written = _write_validated(validated, _job_folder(spark, root, "validated-records"))
+    return written.select("change_id", "entity", "accepted", "reasons")
 
 
 def validate_match_records(spark: SparkSession, root: str) -> DataFrame:
     """Match changes accepted or rejected with reasons; rejected ones are written to quarantine."""
     lg = _league(spark, root)
     validated = chg.validate_match_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues)
-    chg.quarantine(validated).write.parquet(_job_folder(spark, root, "quarantine-matches"))
-    return validated.select("change_id", "action", "accepted", "reasons")
+    written = _write_validated(validated, _job_folder(spark, root, "validated-matches"))
+    return written.select("change_id", "action", "accepted", "reasons")
 
 
 def append_records(spark: SparkSession, root: str) -> DataFrame:

@@ -174,8 +174,9 @@ def test_feed_jobs_write_their_outputs(spark, sf001):
     from crease.plans.store import ModelStore
 
     base = ModelStore(spark, sf001).base
-    rejected = catalog.validate_records(spark, sf001).where("not accepted").count()
-    written = spark.read.parquet(f"{base}/quarantine-records/*").count()
-    assert rejected > 0 and written >= rejected
+    result = catalog.validate_records(spark, sf001)
+    rejected = {r.change_id for r in result.where("not accepted").collect()}
+    quarantined = {r.change_id for r in spark.read.parquet(f"{base}/validated-records/*/accepted=false").collect()}
+    assert rejected and rejected <= quarantined
     exported = catalog.export_json(spark, sf001).count()
     assert spark.read.text(f"{base}/fixtures-json/*").count() >= exported
