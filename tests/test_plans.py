@@ -60,3 +60,10 @@ def test_scans_read_only_used_columns(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_of(catalog.filter_matches(spark, sf001, team_id=3, venue_id=7))
     assert "PushedFilters: [" in plan and "EqualTo(venue_id,7)" in plan
+
+
+def test_feature_jobs_shuffle_scorecards_once(spark, sf001):
+    df = catalog.batting_features(spark, sf001)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
