@@ -66,4 +66,4 @@ def test_feature_jobs_shuffle_scorecards_once(spark, sf001):
     df = catalog.batting_features(spark, sf001)
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
-    assert "isFinalPlan=true" in final and "ReusedExchange" in final
+    assert "== Final Plan ==" in final and "ReusedExchange" in final
