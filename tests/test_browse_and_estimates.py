@@ -144,3 +144,18 @@ def test_grades_are_inclusive(spark):
     g = {(r.model, r.metric): r.grade for r in metrics.grade_metrics(vals, spark).collect()}
     assert g[("bowling", "mae")] == "Good" and g[("bowling", "rmse")] == "Average"
     assert g[("bowling", "r2")] == "Poor" and len(g) == 13
+
+
+def test_prompts_by_kind(spark):
+    df = spark.createDataFrame([(1, 2, 150, 135, 165, None, 2)],
+                               "a long, b long, est int, lo int, hi int, runs int, wkts int")
+    c = {n: F.col(n) for n in df.columns}
+    score = df.select(text.prediction_prompt("score", {"batting": c["a"], "bowling": c["b"], "estimate": c["est"],
+                                                       "lower": c["lo"], "upper": c["hi"]})).first()[0]
+    assert score.startswith("Innings estimate: team 1 batting against team 2.") and len(score.split("\n")) == 8
+    player = df.select(text.prediction_prompt("player", {"player": c["a"], "opposition": c["b"], "runs": c["runs"],
+                                                         "wickets": c["wkts"], "lower": c["lo"],
+                                                         "upper": c["hi"]})).first()[0]
+    assert "bowling" in player.split("\n")[0] and "Estimated wickets: 2" in player
+    with pytest.raises(ValueError):
+        text.prediction_prompt("venue", {})
