@@ -73,11 +73,14 @@ def fixture_features(fixtures: DataFrame, team_profile: DataFrame) -> DataFrame:
     return serving_match_features(unplayed, team_profile)
 
 
-def serving_match_features(fixtures: DataFrame, team_profile: DataFrame) -> DataFrame:
-    """Match features of any fixtures, from current profiles and a defaulted toss; no venue statistics."""
+def serving_match_features(fixtures: DataFrame, team_profile: DataFrame, how: str = "inner") -> DataFrame:
+    """Match features of any fixtures, from current profiles and a defaulted toss; no venue statistics.
+
+    With ``how="left"`` fixtures of unknown teams stay, without those teams' statistics.
+    """
     rows = (default_toss(fixtures)
-            .join(_side_stats(team_profile, "team1", "team1_id"), "team1_id")
-            .join(_side_stats(team_profile, "team2", "team2_id"), "team2_id"))
+            .join(_side_stats(team_profile, "team1", "team1_id"), "team1_id", how)
+            .join(_side_stats(team_profile, "team2", "team2_id"), "team2_id", how))
     return rows.select(
         "match_id", "venue_id", *_MATCH_STAT_COLUMNS,
         *[c.alias(n) for n, c in _conditions().items()],
@@ -86,8 +89,12 @@ def serving_match_features(fixtures: DataFrame, team_profile: DataFrame) -> Data
     )
 
 
-def score_rows_features(innings: DataFrame, team_profile: DataFrame, venue_stats: DataFrame) -> DataFrame:
-    """Innings-total features of innings rows that carry venue and conditions columns."""
+def score_rows_features(innings: DataFrame, team_profile: DataFrame, venue_stats: DataFrame,
+                        how: str = "inner") -> DataFrame:
+    """Innings-total features of innings rows that carry venue and conditions columns.
+
+    With ``how="left"`` innings of unknown teams stay, without those teams' statistics.
+    """
     bat = team_profile.select(F.col("team_id").alias("batting_team_id"),
                               F.col("avg_score").alias("batting_team_avg_score"),
                               F.col("recent_form").alias("batting_team_recent_form"))
@@ -95,7 +102,7 @@ def score_rows_features(innings: DataFrame, team_profile: DataFrame, venue_stats
                                F.col("avg_economy").alias("bowling_team_avg_economy"),
                                F.col("recent_form").alias("bowling_team_recent_form"))
     venues = venue_stats.select("venue_id", F.col("avg_score").alias("_v_score"), F.lit(True).alias("_v_found"))
-    rows = innings.join(bat, "batting_team_id").join(bowl, "bowling_team_id").join(venues, "venue_id", "left")
+    rows = innings.join(bat, "batting_team_id", how).join(bowl, "bowling_team_id", how).join(venues, "venue_id", "left")
     return rows.withColumn(
         "venue_avg_score",
         F.when(F.col("_v_found").isNotNull(), F.col("_v_score")).otherwise(F.lit(VENUE_SCORE_DEFAULT)),

@@ -19,7 +19,7 @@ from crease.operators import fixtures as fx
 from crease.operators import performances as perf
 from crease.operators import requests as req
 from crease.plans import evaluation, modeling, refresh, serving, training
-from crease.plans.store import ModelStore, load_model
+from crease.plans.store import ModelStore, appended_folder, load_model
 from crease.sources import changes as chg
 from crease.sources import sinks
 from crease.sources.tables import League
@@ -378,16 +378,17 @@ def validate_match_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_records(spark: SparkSession, root: str) -> DataFrame:
-    """New fixtures from accepted creates, written as the rows this snapshot adds to the stored fixtures.
+    """New fixtures from accepted creates, after writing a new snapshot of all fixtures.
 
-    The next snapshot of fixtures is the stored table plus the written folder;
-    keys are computed from the stored table, so a rerun gives the same keys.
+    Keys are computed from the stored table, so a rerun gives the same keys.
     """
     lg = _league(spark, root)
     rows = chg.append_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues)
     folder = _job_folder(spark, root, "fixtures-appended")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(f"{folder}/added")
+    added = spark.read.schema(rows.schema).parquet(f"{folder}/added")
+    lg.fixtures.unionByName(added.select(*lg.fixtures.columns)).write.parquet(f"{folder}/fixtures")
+    return added
 
 
 def update_records(spark: SparkSession, root: str) -> DataFrame:
@@ -479,13 +480,11 @@ def model_roundtrip(spark: SparkSession, root: str, **params_by_model) -> DataFr
         fitted = training.fit_or_load(spark, root, name, store=store, **params_by_model.get(name, {}))
         path = store.save(fitted.model, store.new_folder(f"roundtrip-{name}"))
         loaded = load_model(spark, path, fitted.model.spec)
-        keys = list(fitted.model.spec.keys)
-        a = fitted.model.score(fitted.split.test).select(*keys, F.col("prediction").alias("_a"))
-        b = loaded.score(fitted.split.test).select(*keys, F.col("prediction").alias("_b"))
-        both = a.join(b, keys, "full_outer")
-        parts.append(both.agg(
+        test = fitted.split.test
+        first = fitted.model.score(test).select(*test.columns, F.col("prediction").alias("_saved"))
+        parts.append(loaded.score(first).agg(
             F.count(F.lit(1)).alias("rows_scored"),
-            F.count_if(~F.equal_null(F.col("_a"), F.col("_b"))).alias("rows_differing"),
+            F.count_if(~F.equal_null(F.col("_saved"), F.col("prediction"))).alias("rows_differing"),
         ).select(F.lit(name).alias("model"), F.lit(fitted.model.discipline).cast("string").alias("discipline"),
                  "rows_scored", "rows_differing"))
     return reduce(DataFrame.unionByName, parts)
@@ -515,7 +514,7 @@ def predict_matches(spark: SparkSession, root: str, run_time: _dt.datetime | Non
     match = training.fit_or_load(spark, root, "match", store=store, **params_by_model.get("match", {})).model
     score = training.fit_or_load(spark, root, "score", store=store, **params_by_model.get("score", {})).model
     inputs = serving.serving_inputs(spark, root)
-    log = serving.AppendLog(inputs.league.predictions, f"{store.base}/appended/predictions")
+    log = serving.AppendLog(inputs.league.predictions, appended_folder(spark, root, "predictions"))
     answer, new_rows = serving.predict_matches(inputs, log.current(spark), match, score, run_time or _now(), client)
     log.append(new_rows)
     return answer
@@ -528,7 +527,7 @@ def predict_players(spark: SparkSession, root: str, run_time: _dt.datetime | Non
     models = {d: training.fit_or_load(spark, root, d, store=store, **params_by_model.get(d, {})).model
               for d in ("batting", "bowling")}
     inputs = serving.serving_inputs(spark, root)
-    log = serving.AppendLog(inputs.league.player_predictions, f"{store.base}/appended/player_predictions")
+    log = serving.AppendLog(inputs.league.player_predictions, appended_folder(spark, root, "player_predictions"))
     answer, new_rows = serving.predict_players(inputs, log.current(spark), models, run_time or _now(), client)
     log.append(new_rows)
     return answer.select("player_prediction_id", "match_id", "player_id", "performance_type", "predicted_runs",
@@ -551,7 +550,7 @@ def stream_match_requests(spark: SparkSession, root: str) -> DataFrame:
     """Matches needing a prediction, from the request feed read as a stream (exactly once across restarts)."""
     lg = _league(spark, root)
     base = f"{ModelStore(spark, root).base}/streams/match_requests"
-    return run_first_requests(spark, root, "prediction_requests.parquet", lg.fixtures, lg.players,
+    return run_first_requests(spark, f"{root}/prediction_requests.parquet", lg.fixtures, lg.players,
                               lg.predictions, f"{base}/sink", f"{base}/checkpoint")
 
 

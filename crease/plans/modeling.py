@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
@@ -29,6 +30,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -42,6 +44,8 @@ DEFAULT_SEED = 42
 DEFAULT_TEST_FRACTION = 0.2
 TOP_PLAYERS = 100
 ROWS_PER_TRAINING_PARTITION = 250_000
+#: A forest of regression trees is grown as so many smaller ones at the same time.
+GROVES = 8
 _BUCKETS = 10_000
 
 
@@ -197,6 +201,8 @@ BOWLING = ModelSpec(
     top_categories={"player_id": TOP_PLAYERS},
     params={"numTrees": 200, "maxDepth": 10, "featureSubsetStrategy": "all", "seed": DEFAULT_SEED},
 )
+#: The random forest that tuning fits; its settings are the grid's.
+MATCH_FOREST = replace(MATCH, name="match_forest", estimator="rf_classifier", params={"seed": DEFAULT_SEED})
 SPECS = {s.name: s for s in (MATCH, SCORE, BATTING, BOWLING)}
 
 
@@ -273,6 +279,7 @@ class TrainedModel:
     pipeline: PipelineModel | None = None
     train_rows: int = 0
     test_rows: int = 0
+    split_seed: int = DEFAULT_SEED
 
     @property
     def name(self) -> str:
@@ -294,9 +301,13 @@ class TrainedModel:
         return out
 
 
-def training_partitions(n_rows: int, default_parallelism: int) -> int:
-    """Partitions for a training set: enough for its size, no more than the cluster's parallelism."""
-    return max(1, min(default_parallelism, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))
+def training_partitions(n_rows: int) -> int:
+    """Partitions for a training set.
+
+    Each partition sends statistics of every tree node, however few of its rows
+    reach it, so that many small partitions slow a fit down.
+    """
+    return max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
 
 
 @dataclass
@@ -305,29 +316,52 @@ class Split:
     test: DataFrame
     train_rows: int
     test_rows: int
+    seed: int = DEFAULT_SEED
 
     def release(self) -> None:
+        """Free the training rows; test rows stay for scoring."""
         self.train.unpersist()
 
 
 def split_rows(rows: DataFrame, seed: int = DEFAULT_SEED, fraction: float = DEFAULT_TEST_FRACTION,
                key: str = "match_id") -> Split:
-    """Training rows persisted (and sized) for the many passes of a fit; test rows lazy."""
-    flagged = rows.withColumn("_is_test", is_test_row(F.col(key), seed, fraction))
-    train = flagged.where(~F.col("_is_test")).drop("_is_test").persist(StorageLevel.MEMORY_AND_DISK)
-    n_train = train.count()
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    sized = train.repartition(training_partitions(n_train, parallelism)).persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    train.unpersist()
-    test = flagged.where(F.col("_is_test")).drop("_is_test")
-    return Split(sized, test, n_train, test.count())
+    """Compute the rows once; training rows are persisted in partitions sized for the many passes of a fit."""
+    flagged = rows.withColumn("_is_test", is_test_row(F.col(key), seed, fraction)).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = dict(map(tuple, flagged.groupBy("_is_test").count().collect()))
+    part = {t: flagged.where(F.col("_is_test") == t).drop("_is_test") for t in (True, False)}
+    train = part[False].repartition(training_partitions(counts.get(False, 0)))
+    return Split(train.persist(StorageLevel.MEMORY_AND_DISK), part[True], counts.get(False, 0), counts.get(True, 0), seed)
+
+
+def fit_groves(spec: ModelSpec, pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """A forest grown as up to ``GROVES`` equal parts in parallel.
+
+    A forest predicts the mean of its independent trees, so the mean over
+    equal parts is the whole forest's prediction.
+    """
+    trees = spec.params["numTrees"]
+    groves = max(n for n in range(1, GROVES + 1) if trees % n == 0)
+    prepare = Pipeline(stages=pipeline.getStages()[:-1]).fit(train)
+    rows = prepare.transform(train).select("features", spec.label).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @inheritable_thread_target(train.sparkSession)
+    def grow(part: int):
+        seed = spec.params.get("seed", DEFAULT_SEED) + part
+        return _estimator(spec.with_params(numTrees=trees // groves, seed=seed)).fit(rows).setPredictionCol(f"_grove{part}")
+
+    with ThreadPoolExecutor(groves) as pool:
+        grown = list(pool.map(grow, range(groves)))
+    rows.unpersist()
+    total = " + ".join(f"_grove{part}" for part in range(groves))
+    mean = SQLTransformer(statement=f"SELECT *, ({total}) / {groves} AS prediction FROM __THIS__")
+    return PipelineModel(stages=[*prepare.stages, *grown, mean])
 
 
 def fit(spec: ModelSpec, split: Split) -> TrainedModel:
     kept = {c: top_categories(split.train, c, k) for c, k in spec.top_categories.items()}
-    pipeline = build_pipeline(spec, kept).fit(split.train)
-    return TrainedModel(spec, pipeline, split.train_rows, split.test_rows)
+    pipeline = build_pipeline(spec, kept)
+    pipeline = fit_groves(spec, pipeline, split.train) if spec.estimator == "rf_regressor" else pipeline.fit(split.train)
+    return TrainedModel(spec, pipeline, split.train_rows, split.test_rows, split.seed)
 
 
 def regression_report(scored: DataFrame, label: str) -> DataFrame:

@@ -18,21 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from crease.plans.modeling import SPECS, ModelSpec, TrainedModel
+from crease.plans.modeling import DEFAULT_SEED, MATCH_FOREST, SPECS, ModelSpec, TrainedModel
 from crease.session import checkpoint_root
 from crease.sources.tables import table_path
 
 _REGISTRY_SCHEMA = ("name string, discipline string, path string, params string, train_rows long, "
-                    "test_rows long, saved_at timestamp_ntz")
+                    "test_rows long, split_seed long, saved_at timestamp_ntz")
 
 
 def store_id(spark: SparkSession, root: str, tables: tuple[str, ...] = ("fixtures", "scorecards", "teams",
                                                                         "players", "venues")) -> str:
-    h = hashlib.sha1(root.rstrip("/").encode())
-    for t in tables:
-        for f in sorted(spark.read.parquet(table_path(root, t)).inputFiles()):
-            h.update(f.encode())
-    return h.hexdigest()[:16]
+    """A digest of the tables' files: their paths, sizes and times of change."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(root, t) for t in tables]).select("path", "length", "modificationTime"))
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(f"{root.rstrip('/')} {total}".encode()).hexdigest()[:16]
+
+
+def appended_folder(spark: SparkSession, root: str, table: str) -> str:
+    """Where rows appended to a stored table are kept, whatever happens to the other tables."""
+    return f"{checkpoint_root(spark)}/crease-store/{store_id(spark, root, (table,))}/appended/{table}"
 
 
 def _params_key(spec: ModelSpec) -> str:
@@ -63,7 +68,7 @@ class ModelStore:
         model.pipeline.write().save(f"{path}/pipeline")
         entry = self.spark.createDataFrame(
             [(model.name, model.discipline, path, _params_key(model.spec), model.train_rows, model.test_rows,
-              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _REGISTRY_SCHEMA)
+              model.split_seed,              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _REGISTRY_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(f"{path}/meta")
         entry.coalesce(1).write.mode("append").json(self.registry)
         return path
@@ -74,16 +79,17 @@ class ModelStore:
         except AnalysisException:
             return None
 
-    def find(self, spec: ModelSpec) -> str | None:
+    def find(self, spec: ModelSpec, split_seed: int = DEFAULT_SEED) -> str | None:
         entries = self._entries()
         if entries is None:
             return None
-        hit = (entries.where((F.col("name") == spec.name) & (F.col("params") == _params_key(spec)))
+        hit = (entries.where((F.col("name") == spec.name) & (F.col("params") == _params_key(spec))
+                             & (F.col("split_seed") == split_seed))
                .orderBy(F.col("saved_at").desc()).select("path").limit(1).collect())
         return hit[0][0] if hit else None
 
-    def load(self, spec: ModelSpec, path: str | None = None) -> TrainedModel | None:
-        path = path or self.find(spec)
+    def load(self, spec: ModelSpec, path: str | None = None, split_seed: int = DEFAULT_SEED) -> TrainedModel | None:
+        path = path or self.find(spec, split_seed)
         if path is None:
             return None
         return load_model(self.spark, path, spec)
@@ -95,7 +101,8 @@ class ModelStore:
 def load_model(spark: SparkSession, path: str, spec: ModelSpec | None = None) -> TrainedModel:
     """Load a saved model with its discipline and sizes."""
     meta = spark.read.schema(_REGISTRY_SCHEMA).json(f"{path}/meta").first()
-    base = spec or SPECS[meta["name"]]
+    base = spec or (SPECS | {MATCH_FOREST.name: MATCH_FOREST})[meta["name"]]
     if meta["discipline"] != base.discipline:
         raise ValueError(f"saved model at {path} is for {meta['discipline']}, not {base.discipline}")
-    return TrainedModel(base, PipelineModel.load(f"{path}/pipeline"), meta["train_rows"], meta["test_rows"])
+    return TrainedModel(base, PipelineModel.load(f"{path}/pipeline"), meta["train_rows"], meta["test_rows"],
+                        meta["split_seed"])

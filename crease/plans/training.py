@@ -9,11 +9,12 @@ released afterwards.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,7 @@ def fit_model(spec: M.ModelSpec, rows: DataFrame, seed: int = M.DEFAULT_SEED,
               fraction: float = M.DEFAULT_TEST_FRACTION) -> Fitted:
     split = M.split_rows(rows, seed, fraction)
     model = M.fit(spec, split)
+    split.release()
     return Fitted(model, split)
 
 
@@ -127,7 +129,7 @@ def fit_or_load(spark: SparkSession, root: str, name: str, store: ModelStore | N
     spec = spec_with(name, **params)
     lg = League(spark, root)
     rows = training_sets(lg, compute_profiles(lg))[name]
-    saved = store.load(spec)
+    saved = store.load(spec, split_seed=seed)
     if saved is not None:
         flagged = rows.withColumn("_is_test", M.is_test_row(F.col("match_id"), seed, M.DEFAULT_TEST_FRACTION))
         test = flagged.where(F.col("_is_test")).drop("_is_test")
@@ -145,14 +147,17 @@ def train_all_models(spark: SparkSession, root: str, store: ModelStore | None =
     lg = League(spark, root)
     profiles = persist_profiles(spark, compute_profiles(lg), store.profiles_folder())
     sets = training_sets(lg, profiles)
-    fitted, reports = {}, []
-    for name in ("match", "score", "batting", "bowling"):
-        spec = spec_with(name, **params_by_model.get(name, {}))
-        f = fit_model(spec, sets[name], seed)
+
+    @inheritable_thread_target(spark)
+    def fit_one(name: str) -> Fitted:
+        return fit_model(spec_with(name, **params_by_model.get(name, {})), sets[name], seed)
+
+    # boosters run many short jobs and leave most cores idle, so the fits overlap
+    with ThreadPoolExecutor(len(sets)) as pool:
+        fitted = dict(zip(sets, pool.map(fit_one, sets)))
+    for f in fitted.values():
         store.save(f.model)
-        fitted[name] = f
-        reports.append(report(f))
-    return reduce(DataFrame.unionByName, reports), fitted
+    return reduce(DataFrame.unionByName, [report(f) for f in fitted.values()]), fitted
 
 
 # ---------------------------------------------------------------------------
@@ -175,7 +180,7 @@ def tuning_grid(tree_counts=TREE_COUNTS, max_depths=MAX_DEPTHS, min_splits=MIN_S
 
 def tune_match_model(spark: SparkSession, root: str, store: ModelStore | None = None,
                      grid: list[tuple[int, int | None, int, int]] | None = None, folds: int = FOLDS,
-                     parallelism: int = 2, seed: int = M.DEFAULT_SEED) -> DataFrame:
+                     parallelism: int = 8, seed: int = M.DEFAULT_SEED) -> DataFrame:
     """5-fold grid search of a random-forest match classifier by mean accuracy.
 
     Folds are fixed per match id.  Spark ML forests take no minimum number of
@@ -189,37 +194,38 @@ def tune_match_model(spark: SparkSession, root: str, store: ModelStore | None =
     store = store or ModelStore(spark, root)
     grid = grid or tuning_grid()
     lg = League(spark, root)
-    rows = training_sets(lg, compute_profiles(lg))["match"]
-    split = M.split_rows(rows, seed)
+    split = M.split_rows(training_sets(lg, compute_profiles(lg))["match"], seed)
     train = split.train.withColumn("fold", M.fold_of(F.col("match_id"), folds, seed))
 
     def forest_of(point):
         trees, depth, _split, leaf = point
         return trees, DEEPEST_TREE if depth is None else min(depth, DEEPEST_TREE), leaf
 
-    distinct = sorted({forest_of(p) for p in grid})
-    spec = M.ModelSpec(name="match_forest", label="label", numeric=M.MATCH.numeric, flags=M.MATCH.flags,
-                       categorical=M.MATCH.categorical, estimator="rf_classifier", keys=("match_id",),
-                       params={"seed": seed})
-    rf = M._estimator(spec)
-    pipeline = M.build_pipeline(spec, estimator=rf)
-    maps = (ParamGridBuilder().addGrid(rf.numTrees, sorted({d[0] for d in distinct}))
-            .addGrid(rf.maxDepth, sorted({d[1] for d in distinct}))
-            .addGrid(rf.minInstancesPerNode, sorted({d[2] for d in distinct})).build())
-    wanted = set(distinct)
-    maps = [m for m in maps if (m[rf.numTrees], m[rf.maxDepth], m[rf.minInstancesPerNode]) in wanted]
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, foldCol="fold", numFolds=folds,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(train)
-    score = {(m[rf.numTrees], m[rf.maxDepth], m[rf.minInstancesPerNode]): a
-             for m, a in zip(maps, cv_model.avgMetrics)}
-    scored = [(t, d, s, l, float(score[forest_of((t, d, s, l))])) for (t, d, s, l) in grid]
+    def spec_of(forest):
+        return M.MATCH_FOREST.with_params(seed=seed, numTrees=forest[0], maxDepth=forest[1], minInstancesPerNode=forest[2])
+
+    prepared = {}
+    for fold in range(folds):
+        prepare = M.build_pipeline(M.MATCH_FOREST)
+        prepare = Pipeline(stages=prepare.getStages()[:-1]).fit(train.where(F.col("fold") != fold))
+        rows = prepare.transform(train).select("features", "label", (F.col("fold") == fold).alias("held_out"))
+        prepared[fold] = [rows.where(F.col("held_out") == h).persist() for h in (False, True)]
+
+    @inheritable_thread_target(spark)
+    def accuracy(task) -> float:
+        forest, fold = task
+        seen, unseen = prepared[fold]
+        scored = M._estimator(spec_of(forest)).fit(seen).transform(unseen)
+        return scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+
+    tasks = [(f, fold) for f in sorted({forest_of(p) for p in grid}, reverse=True) for fold in range(folds)]
+    with ThreadPoolExecutor(parallelism) as pool:
+        found = dict(zip(tasks, pool.map(accuracy, tasks)))
+    for part in (part for parts in prepared.values() for part in parts):
+        part.unpersist()
+    scored = [(*p, sum(found[forest_of(p), fold] for fold in range(folds)) / folds) for p in grid]
     best = max(range(len(scored)), key=lambda i: (scored[i][4], -i))
-    best_spec = spec.with_params(numTrees=scored[best][0], maxDepth=forest_of(grid[best])[1],
-                                 minInstancesPerNode=scored[best][3])
-    refit = M.TrainedModel(best_spec, cv_model.bestModel, split.train_rows, split.test_rows)
-    store.save(refit)
+    store.save(M.fit(spec_of(forest_of(grid[best])), split))
     split.release()
     out = [(t, d, s, l, a, i == best) for i, (t, d, s, l, a) in enumerate(scored)]
     return spark.createDataFrame(out, "num_trees int, max_depth int, min_split int, min_leaf int, "

@@ -62,7 +62,10 @@ def export_json(fixtures: DataFrame, teams: DataFrame, venues: DataFrame) -> Dat
             .join(names(teams, "team_id", ("team2_id", "team2_name")), "team2_id", "left")
             .join(names(venues, "venue_id", ("venue_id", "venue_name")), "venue_id", "left"))
     cols = [c for c in fixtures.columns]
-    fields = [F.date_format("match_date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("match_date") if c == "match_date"
+    # as text, since formatting would go through the session's time zone
+    written = F.col("match_date").cast("string")
+    utc = F.concat(F.substring(written, 1, 10), F.lit("T"), F.substring(written, 12, 8), F.lit("Z"))
+    fields = [utc.alias("match_date") if c == "match_date"
               else F.col(c) for c in cols]
     obj = F.struct(*fields, "team1_name", "team2_name", "venue_name")
     return rows.select("match_id", F.to_json(obj, {"ignoreNullFields": "false"}).alias("json"))

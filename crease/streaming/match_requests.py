@@ -56,16 +56,24 @@ def first_requests(requests: DataFrame, fixtures: DataFrame, players: DataFrame,
         _emit_once, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def read_requests(spark: SparkSession, folder: str, files: str = "*.parquet") -> DataFrame:
-    """The request feed as a stream: files of ``folder`` matching ``files``, one file per micro-batch."""
-    return (spark.readStream.schema(PREDICTION_REQUESTS).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", files).parquet(folder))
+def read_requests(spark: SparkSession, table: str) -> DataFrame:
+    """The request feed as a stream; ``table`` is a Parquet file or a folder of them.
 
+    All files available at the start form one micro-batch, so that the lowest
+    request of a match is found whatever the files' order.
+    """
+    folder, _, name = table.rstrip("/").rpartition("/")
+    place = spark._jvm.org.apache.hadoop.fs.Path(table)
+    stream = spark.readStream.schema(PREDICTION_REQUESTS)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", name).parquet(folder)  # a stream reads folders only
 
-def run_first_requests(spark: SparkSession, folder: str, files: str, fixtures: DataFrame, players: DataFrame,
+
+def run_first_requests(spark: SparkSession, table: str, fixtures: DataFrame, players: DataFrame,
                        predictions: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Process every request available now, then return all rows emitted so far (this run and earlier ones)."""
-    plan = first_requests(read_requests(spark, folder, files), fixtures, players, predictions)
+    plan = first_requests(read_requests(spark, table), fixtures, players, predictions)
     query = (plan.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
     query.awaitTermination()
