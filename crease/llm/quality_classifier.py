@@ -99,14 +99,15 @@ def score(model: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarra
 
 
 def fit_in_task(texts: DataFrame, trainer) -> bytes:
-    """Run ``trainer(texts, labels)`` in one task over a bounded sample; returns its model as bytes."""
+    """Run ``trainer(texts, labels)`` in one task over a bounded sample; returns its model as bytes; without rows, an untrained one."""
     def fit(batches):
         rows = [(r["doc_id"], r["text"], r["label"]) for b in batches for r in b.to_pylist()]
         rows.sort()
         model = trainer([r[1] for r in rows], [r[2] for r in rows])
         yield pa.RecordBatch.from_pydict({"model": pa.array([model.tobytes()], pa.binary())})
 
-    return bytes(texts.repartition(1).mapInArrow(fit, "model binary").first()["model"])
+    model = texts.repartition(1).mapInArrow(fit, "model binary").first()
+    return bytes(model["model"]) if model else trainer([], []).tobytes()
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> np.ndarray:

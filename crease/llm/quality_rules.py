@@ -98,7 +98,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) ->
     sample = training_texts(docs, labels, "quality", per_class)
     model = (sample.mapInArrow(counted, "doc_id long, label int, counts array<long>").repartition(1)
              .mapInArrow(fit, "model binary").first())
-    return pickle.loads(model["model"])
+    return pickle.loads(model["model"]) if model else boosting.fit(np.zeros((0, len(DIRECTIONS))), np.zeros(0), DIRECTIONS)
 
 
 def judge_documents(docs: DataFrame, forest: boosting.Forest, threshold: float = THRESHOLD) -> DataFrame:

@@ -76,7 +76,7 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, rate: float
         bucket, sentence, row, _, _ = sentences(data, np.array([0, len(data)]))
         seen[label][np.unique(bucket)] += 1
         bags.append((bucket, sentence, len(row)))
-    size = np.bincount(labels, minlength=2) + 1.0
+    size = np.bincount(np.array(labels, dtype=int), minlength=2) + 1.0
     odds = np.log((seen[1] + 0.5) / size[1]) - np.log((seen[0] + 0.5) / size[0])
     sure = np.abs(odds) * np.sqrt(seen.sum(axis=0)) > MIN_SURPRISE
     weight = np.where(sure & (seen.sum(axis=0) >= MIN_DOCUMENTS), odds, 0)
