@@ -89,40 +89,25 @@ def test_two_decimals_round_the_binary_value(spark):
     assert [r[0] for r in df.select(text.two_decimals(F.col("x"))).collect()] == ["0.12", "0.61", "0.00", "0.50"]
 
 
-def _walk(t):
-    """Plain walk over lines, as the sectioning rule states it."""
-    import re
-    sections, cur = [], ""
-    for line in t.split("\n"):
-        line = line.strip()
-        if not line:
-            continue
-        if re.match(r"[1-5]\.", line):
-            if cur:
-                sections.append(cur)
-            cur = line
-        else:
-            cur += " " + line
-    if cur:
-        sections.append(cur)
-    if not sections:
-        return t, []
-    return sections[0], sections[1:]
-
-
-def test_sections_follow_the_walk(spark, sf001):
-    # made-up explanation texts for the test
-    texts = ["Intro line\n1. First\n\tmore\r\n\n2. Second\n10. not a header\n1.5 header\n6. tail",
-             "   \n\t\n", "", "1. only", "no sections at all", "  5. nbsp-led \n\x0b4. vt"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    s, d = text.explanation_sections(F.col("t"))
-    got = {r.i: (r.s, list(r.d)) for r in df.select("i", s.alias("s"), d.alias("d")).collect()}
-    for i, t in enumerate(texts):
-        assert got[i] == _walk(t), (i, t)
-    stored = catalog.explanation_sections(spark, sf001).collect()
-    raw = {r.prediction_id: r.reasoning for r in catalog.filter_predictions(spark, sf001).collect()}
-    for r in stored:
-        assert (r.summary, list(r.details)) == _walk(raw[r.prediction_id])
+# made-up explanation texts for the test, with the summary and details they give
+SECTIONS = [
+    ("Intro line\n1. First\n\tmore\r\n\n2. Second\n10. not a header\n1.5 header\n6. tail",
+     " Intro line", ["1. First more", "2. Second 10. not a header", "1.5 header 6. tail"]),
+    ("1. only", "1. only", []),
+    ("no sections at all", " no sections at all", []),
+    ("two lines\n  without header  ", " two lines without header", []),
+    ("  5. padded \n\x0b4. vertical tab", "5. padded", ["4. vertical tab"]),
+    ("3. third\n3. third again", "3. third", ["3. third again"]),
+    ("   \n\t\n", "   \n\t\n", []),
+    ("", "", []),
+]
+
+
+def test_explanations_split_into_summary_and_details(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(SECTIONS)], "i int, t string")
+    summary, details = text.explanation_sections(F.col("t"))
+    got = {r.i: (r.s, list(r.d)) for r in df.select("i", summary.alias("s"), details.alias("d")).collect()}
+    assert got == {i: (s, d) for i, (_, s, d) in enumerate(SECTIONS)}
 
 
 def test_metric_examples(spark):

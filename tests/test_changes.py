@@ -180,3 +180,25 @@ def test_feed_jobs_write_their_outputs(spark, sf001):
     assert rejected and rejected <= quarantined
     exported = catalog.export_json(spark, sf001).count()
     assert spark.read.text(f"{base}/fixtures-json/*").count() >= exported
+
+
+def test_only_nullable_team_fields_are_cleared(spark, sf001):
+    lg = catalog._league(spark, sf001)
+    team = lg.teams.where("logo is not null").first()
+    # a made-up patch
+    body = '{"logo": null, "short_name": null, "win_rate": "abc", "name": "New Name"}'
+    patch = lg.change_requests.limit(1).selectExpr(
+        "change_id", "'team' entity", "'patch' action", "sent_at", f"{team.team_id}L target_id", f"'{body}' payload", "true accepted")
+    row = chg.update_records(lg.teams, patch).where(f"team_id = {team.team_id}").first()
+    assert (row.logo, row.short_name, row.win_rate, row.name) == (None, team.short_name, team.win_rate, "New Name")
+
+
+def test_exported_dates_do_not_depend_on_the_time_zone(spark):
+    fixtures = spark.sql("select 1L match_id, 1L venue_id, 1L team1_id, 1L team2_id, timestamp_ntz'2024-03-10 02:30:00' match_date")
+    names = spark.sql("select 1L team_id, 1L venue_id, 'x' name")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert '"match_date":"2024-03-10T02:30:00Z"' in sinks.export_json(fixtures, names, names).first().json
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -5,14 +5,16 @@ Fits here use a few trees so the suite stays quick; the library defaults
 """
 
 import datetime as dt
+import io
 import os
 import tempfile
+import urllib.error
 
 import pytest
 from pyspark.sql import functions as F
 
 from crease.plans import catalog, modeling as M, refresh, serving, training
-from crease.plans.store import ModelStore
+from crease.plans.store import ModelStore, appended_folder, store_id
 from crease.streaming import match_requests
 from tests.conftest import assert_same
 
@@ -206,10 +208,56 @@ def test_stream_over_several_files(spark, sf001):
     for i, (lo, hi) in enumerate([(0, 500), (500, 1000), (1000, 10 ** 9)]):
         part = requests.where((F.col("request_id") > lo) & (F.col("request_id") <= hi))
         part.coalesce(1).write.parquet(os.path.join(feed, f"batch={i}"))
-        out = match_requests.run_first_requests(spark, feed, "*.parquet", lg.fixtures, lg.players,
+        out = match_requests.run_first_requests(spark, feed, lg.fixtures, lg.players,
                                                 lg.predictions, sink, ckpt)
     # a retried batch file adds nothing
     requests.where(F.col("request_id") <= 500).coalesce(1).write.parquet(os.path.join(feed, "batch=retry"))
-    out = match_requests.run_first_requests(spark, feed, "*.parquet", lg.fixtures, lg.players, lg.predictions,
+    out = match_requests.run_first_requests(spark, feed, lg.fixtures, lg.players, lg.predictions,
                                             sink, ckpt)
     assert_same(out, sf001, match_requests.FIRST_REQUESTS_SQL)
+
+
+def test_stream_takes_the_lowest_request_of_all_files(spark, sf001, tmp_path):
+    lg = catalog._league(spark, sf001)
+    feed = str(tmp_path / "feed")
+    for low in (400, 0, 800):  # files arrive out of order
+        lg.prediction_requests.where(f"request_id > {low} and request_id <= {low} + 400").write.mode("append").parquet(feed)
+    lg.prediction_requests.where("request_id > 1200").write.mode("append").parquet(feed)
+    out = match_requests.run_first_requests(spark, feed, lg.fixtures, lg.players, lg.predictions,
+                                            str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    assert_same(out, sf001, match_requests.FIRST_REQUESTS_SQL)
+
+
+def test_store_follows_the_tables_contents(spark, tmp_path):
+    for table in ("fixtures", "scorecards", "teams", "players", "venues", "predictions"):
+        spark.range(3).coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
+    before, kept = store_id(spark, str(tmp_path)), appended_folder(spark, str(tmp_path), "predictions")
+    assert store_id(spark, str(tmp_path)) == before
+    spark.range(5).coalesce(1).write.mode("append").parquet(str(tmp_path / "fixtures.parquet"))
+    assert store_id(spark, str(tmp_path)) != before
+    assert appended_folder(spark, str(tmp_path), "predictions") == kept
+
+
+def test_models_of_other_splits_are_not_loaded(spark, sf001, trained):
+    store = ModelStore(spark, sf001)
+    spec = training.spec_with("match", **SMALL["match"])
+    assert store.find(spec) and store.find(spec, split_seed=7) is None
+
+
+def test_generator_answers_and_bad_statuses():
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 503, "busy", None, None)
+
+    explain = lambda opener: serving.HttpExplainer("http://generator.invalid", "m", opener=opener).explain("why?")
+    assert explain(lambda request, timeout: io.BytesIO(b'{"response": "because"}')) == "because"
+    assert explain(refuse) == serving.BAD_STATUS.format(status=503)
+
+
+def test_tuning_saves_the_forest_it_reports(spark, sf001):
+    rows = catalog.tune_match_model(spark, sf001, grid=[(2, None, 2, 1), (2, None, 5, 1), (2, 2, 2, 1)], folds=2).collect()
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1 and best[0].mean_accuracy == max(r.mean_accuracy for r in rows)
+    depth = 30 if best[0].max_depth is None else best[0].max_depth
+    spec = M.MATCH_FOREST.with_params(numTrees=2, maxDepth=depth, minInstancesPerNode=1)
+    saved = ModelStore(spark, sf001).load(spec).pipeline.stages[-1]
+    assert saved.getNumTrees == 2 and saved.getOrDefault("maxDepth") == depth
