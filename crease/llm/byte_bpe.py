@@ -12,6 +12,7 @@ token files are stored.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+ROWS = 200
 #: A boundary this close to a chunk's end may depend on characters beyond it.
 _UNSURE = 4
 
@@ -36,6 +38,13 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``ROWS``, so that few texts and ids are in memory at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def read_ranks(path: str) -> bytes:
     """A rank file as it is: base64 of a token, a blank and its id on each line."""
     with open(path, "rb") as file:
@@ -99,7 +108,7 @@ def encode(docs: DataFrame, ranks: bytes, chunk: int = CHUNK, overlap: int = OVE
 
     def encoded(batches):
         encoding = _encoding(shared.value)
-        for batch in batches:
+        for batch in _small(batches):
             ids = [encoding.encode_to_numpy(t or "", disallowed_special=()).astype("<u4").tobytes()
                    for t in batch.column("text").to_pylist()]
             keep = [i for i, name in enumerate(batch.schema.names) if name != "text"]
@@ -132,7 +141,7 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
 
     def decoded(batches):
         encoding = _encoding(shared.value)
-        for batch in batches:
+        for batch in _small(batches):
             texts = [encoding.decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
                      for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
