@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _DIGITS = r"^[0-9]+(\.0)?$"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def parse(text: Column) -> Column:
@@ -65,6 +66,14 @@ def integer_like(doc: Column, name: str, dtype: str = "bigint") -> Column:
     return F.when(numeric | digits, whole.try_cast(dtype))
 
 
+def number(doc: Column, name: str) -> Column:
+    """A JSON number, or text that holds a decimal number, as a double; else NULL."""
+    t = field_type(doc, name)
+    raw = F.try_variant_get(doc, f"$.{name}", "string")
+    numeric = t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL(")
+    return F.when(numeric | ((t == "STRING") & raw.rlike(_DECIMAL)), raw.try_cast("double"))
+
+
 def is_integer_like(doc: Column, name: str) -> Column:
     return integer_like(doc, name).isNotNull()
 

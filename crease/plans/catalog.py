@@ -377,6 +377,47 @@ def validate_match_records(spark: SparkSession, root: str) -> DataFrame:
     return written.select("change_id", "action", "accepted", "reasons")
 
 
+def validate_scorecard_records(spark: SparkSession, root: str) -> DataFrame:
+    """Venue and scorecard changes accepted or rejected with reasons; rejected ones are written to quarantine."""
+    written = _write_validated(_validated_scorecards(_league(spark, root)),
+                               _job_folder(spark, root, "validated-scorecards"))
+    return written.select("change_id", "entity", "accepted", "reasons")
+
+
+def _validated_scorecards(lg: League) -> DataFrame:
+    return chg.validate_scorecard_records(lg.change_requests, lg.venues, lg.players, lg.fixtures, lg.scorecards)
+
+
+def _write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write a new snapshot of a table once and read it back."""
+    rows.write.parquet(f"{folder}/{table}.parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{table}.parquet")
+
+
+def record_results(spark: SparkSession, root: str) -> DataFrame:
+    """Fixtures after accepted updates and patches (tosses, scores, winners, dates), written as a new snapshot."""
+    lg = _league(spark, root)
+    validated = chg.validate_match_records(lg.change_requests, lg.fixtures, lg.teams, lg.venues)
+    return _write_table(chg.set_fields(lg.fixtures.dropDuplicates(["match_id"]), validated, "match"),
+                        _job_folder(spark, root, "results-recorded"), "fixtures")
+
+
+def sync_players(spark: SparkSession, root: str) -> DataFrame:
+    """Players after accepted edits, with accepted new players, written as a new snapshot."""
+    lg = _league(spark, root)
+    validated = chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues)
+    return _write_table(chg.sync_rows(lg.players, validated.where(F.col("entity") == "player"), "player"),
+                        _job_folder(spark, root, "players-synced"), "players")
+
+
+def sync_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecards after accepted corrections, with accepted new entries, written as a new snapshot."""
+    lg = _league(spark, root)
+    validated = _validated_scorecards(lg).where(F.col("entity") == "scorecard")
+    return _write_table(chg.sync_rows(lg.scorecards, validated, "scorecard"),
+                        _job_folder(spark, root, "scorecards-synced"), "scorecards")
+
+
 def append_records(spark: SparkSession, root: str) -> DataFrame:
     """New fixtures from accepted creates, after writing a new snapshot of all fixtures.
 
