@@ -326,3 +326,39 @@ SELECT t.model, t.metric, v.value,
        t.headline
 FROM t LEFT JOIN vals v USING (model, metric)
 """
+
+
+# ---------------------------------------------------------------------------
+# Calibration
+# ---------------------------------------------------------------------------
+
+def prediction_calibration(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """How often team1 won in each tenth of its predicted win probability.
+
+    Only predictions made before the match count, and only played matches that
+    one of the sides won.  A bin is the number of tenths that the stored
+    probability reaches, so that 0.3 falls in bin 3 whatever its rounding.
+    """
+    results = played_fixtures(fixtures).where(
+        (F.col("winner_id") == F.col("team1_id")) | (F.col("winner_id") == F.col("team2_id"))).select(
+        "match_id", "match_date", (F.col("winner_id") == F.col("team1_id")).cast("int").alias("label"))
+    p = F.col("team1_win_probability")
+    tenths = F.array(*[F.lit(k / 10) for k in range(1, 10)])
+    rows = predictions.where(p.between(0, 1) & ~F.isnan(p)).select("match_id", "created_at", p.alias("p")).join(
+        results, "match_id").where(F.col("created_at") < F.col("match_date"))
+    return rows.groupBy(F.size(F.filter(tenths, lambda t: t <= F.col("p"))).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("win_share"), F.avg((F.col("p") - F.col("label")) ** 2).alias("brier"))
+
+
+PREDICTION_CALIBRATION_SQL = f"""
+SELECT len(list_filter([0.1::DOUBLE, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9], lambda t: t <= p))::INTEGER AS bin,
+       count(*) AS n, avg(p) AS mean_probability, avg(label) AS win_share, avg((p - label) * (p - label)) AS brier
+FROM (
+  SELECT r.team1_win_probability AS p, (f.winner_id = f.team1_id)::INTEGER AS label
+  FROM predictions r JOIN ({PLAYED_FIXTURES_SQL}) f USING (match_id)
+  WHERE r.created_at < f.match_date AND f.winner_id IN (f.team1_id, f.team2_id)
+    AND r.team1_win_probability BETWEEN 0 AND 1
+)
+GROUP BY ALL
+"""

@@ -13,12 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import browse, estimates, integrity, metrics, stats
+from crease.operators import browse, estimates, history, integrity, metrics, stats
 from crease.operators import features as feat
 from crease.operators import fixtures as fx
 from crease.operators import performances as perf
 from crease.operators import requests as req
-from crease.plans import evaluation, modeling, refresh, serving, training
+from crease.plans import evaluation, feed, modeling, refresh, seasons, serving, training
 from crease.plans.store import ModelStore, appended_folder, load_model
 from crease.sources import changes as chg
 from crease.sources import sinks
@@ -180,6 +180,15 @@ def bowling_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.bowling_features(ctx, p.player, p.team)
 
 
+def _asof_features(lg: League) -> DataFrame:
+    return history.asof_match_features(lg.fixtures, lg.teams, _performances(lg))
+
+
+def asof_match_features(spark: SparkSession, root: str) -> DataFrame:
+    """Match features from what was known before each match, so that no result leaks into its own features."""
+    return _asof_features(_league(spark, root)).drop("_winner_id")
+
+
 # --- request feed ----------------------------------------------------------------
 
 
@@ -335,6 +344,11 @@ def grade_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.grade_metrics(values, spark)
 
 
+def prediction_calibration(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    return metrics.prediction_calibration(lg.predictions, lg.fixtures)
+
+
 # --- integrity -------------------------------------------------------------------------
 
 
@@ -456,6 +470,11 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     return removed
 
 
+def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What the whole change feed changes in every table, after writing new snapshots of the changed ones."""
+    return feed.apply_change_feed(spark, _league(spark, root), _job_folder(spark, root, "feed-applied"))
+
+
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     """Each fixture as a JSON object with names, also written as JSON-lines files."""
     lg = _league(spark, root)
@@ -531,6 +550,19 @@ def model_roundtrip(spark: SparkSession, root: str, **params_by_model) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
+def backtest_match_model(spark: SparkSession, root: str, first_season: int = 2024, **params) -> DataFrame:
+    """The match model's accuracy in each season when fitted on earlier ones, with every test match's probability kept."""
+    return seasons.backtest_match_model(spark, _asof_features(_league(spark, root)), _job_folder(spark, root, "backtest"),
+                                        first_season, **params)
+
+
+def forecast_season(spark: SparkSession, root: str, now: _dt.datetime | None = None, **params) -> DataFrame:
+    """Expected wins by season's end, from the saved match model's chances in every scheduled fixture."""
+    lg = _league(spark, root)
+    model = training.fit_or_load(spark, root, "match", **params).model
+    return seasons.forecast_season(lg.fixtures, stats.team_profile(lg.teams, perf.team_appearances(lg.fixtures)), model, now)
+
+
 # --- serving, evaluation and refresh -------------------------------------------------------
 
 

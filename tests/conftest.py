@@ -76,8 +76,14 @@ def rows_of_sql(root: str, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in duck(root).execute(sql).fetchall()), key=repr)
 
 
+def alike(a: tuple, b: tuple) -> bool:
+    """Equal rows; a sum's last bits may round its sixth decimal either way."""
+    return len(a) == len(b) and all(
+        x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-6 for x, y in zip(a, b))
+
+
 def assert_same(df, root: str, sql: str):
     got, want = rows_of_spark(df), rows_of_sql(root, sql)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} from DuckDB"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not alike(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

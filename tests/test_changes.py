@@ -137,7 +137,10 @@ from tests.conftest import assert_same
 
 FEED_CASES = [("ingest_json", chg.INGEST_JSON_SQL), ("validate_records", chg.VALIDATE_RECORDS_SQL),
               ("validate_match_records", chg.VALIDATE_MATCH_RECORDS_SQL), ("append_records", chg.APPEND_RECORDS_SQL),
-              ("update_records", chg.UPDATE_RECORDS_SQL), ("cascade_delete", chg.CASCADE_DELETE_SQL)]
+              ("update_records", chg.UPDATE_RECORDS_SQL), ("cascade_delete", chg.CASCADE_DELETE_SQL),
+              ("validate_scorecard_records", chg.VALIDATE_SCORECARD_RECORDS_SQL),
+              ("record_results", chg.RECORD_RESULTS_SQL), ("sync_players", chg.SYNC_PLAYERS_SQL),
+              ("sync_scorecards", chg.SYNC_SCORECARDS_SQL)]
 
 
 @pytest.mark.parametrize("name,sql", FEED_CASES, ids=[c[0] for c in FEED_CASES])
