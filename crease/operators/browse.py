@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 PAGE_SIZE = 10
 DEFAULT_OFFSET, DEFAULT_LIMIT = 0, 100
-# Pages ending within this many rows are taken as a distributed top-k.
-TOP_K_PAGE_ROWS = 100_000
 
 
 def _where_all(df: DataFrame, conditions: list[Column]) -> DataFrame:
@@ -67,9 +65,9 @@ def slice_rows(rows: DataFrame, key: str = "match_id", offset: int = DEFAULT_OFF
                limit: int = DEFAULT_LIMIT, page: int | None = None) -> DataFrame:
     """One page of rows in key order with its 1-based position and the total count.
 
-    The page is a top-k (``orderBy(key).offset(k).limit(n)``), planned as a
-    distributed take-ordered, so only the page's rows meet in one task; the
-    total is a scalar subquery over the filtered rows.
+    The page is ``orderBy(key).offset(k).limit(n)``, which Spark plans as a
+    distributed top-k, or for very deep pages as a distributed sort; the total
+    is a scalar subquery over the filtered rows.
     """
     if page is not None:
         if page < 1:
@@ -78,17 +76,10 @@ def slice_rows(rows: DataFrame, key: str = "match_id", offset: int = DEFAULT_OFF
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
     total = rows.select(F.count(F.lit(1))).scalar()
-    if offset + limit <= TOP_K_PAGE_ROWS:
-        taken = rows.orderBy(key).offset(offset).limit(limit)
-        # the window runs over at most `limit` rows: the page itself
-        position = F.lit(offset) + F.row_number().over(Window.orderBy(key))
-        return taken.withColumn("position", position.cast("long")).withColumn("total_count", total)
-    # deep pages: number every row in parallel (range partitions and per-partition
-    # offsets), then keep the page, so no task ever holds more than its partition
-    from crease.sources.sinks import assign_keys
-    numbered = assign_keys(rows, [key], F.lit(0).cast("long"), "position")
-    page = numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
-    return page.withColumn("total_count", total)
+    taken = rows.orderBy(key).offset(offset).limit(limit)
+    # the window runs over at most `limit` rows: the page itself
+    position = F.lit(offset) + F.row_number().over(Window.orderBy(key))
+    return taken.withColumn("position", position.cast("long")).withColumn("total_count", total)
 
 
 # ---------------------------------------------------------------------------

@@ -124,9 +124,9 @@ def player_match_context(performances: DataFrame, fixtures: DataFrame, players:
     """Opponent, home flag and participation of each performance row's player."""
     fx = fixtures.select("match_id", "team1_id", "team2_id", "venue_team_id", "venue_id",
                          "is_day_night", "pitch_type")
-    rows = (performances.join(players.select("player_id", "team_id", F.col("bowling_style").alias("_style")),
-                              "player_id")
-            .join(fx, "match_id"))
+    # performances are partitioned by match already, so fixtures join first
+    rows = (performances.join(fx, "match_id")
+            .join(players.select("player_id", "team_id", F.col("bowling_style").alias("_style")), "player_id"))
     t, t1, t2 = F.col("team_id"), F.col("team1_id"), F.col("team2_id")
     return rows.select(
         "scorecard_id", "innings_type", "match_id", "player_id", "team_id",

@@ -39,15 +39,11 @@ def integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
 
     by_parent: dict[str, list[DataFrame]] = {}
     for child, refs in REFERENCES.items():
-        key = KEYS[child]
-        stacked = tables[child].select(
-            F.col(key).alias("row_key"),
-            F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("ref")) for c, _ in refs])),
-        )
-        for c, parent in refs:
-            by_parent.setdefault(parent, []).append(
-                stacked.where((F.col("column") == c) & F.col("ref").isNotNull())
-                .select(F.lit(child).alias("table_name"), "row_key", "column", "ref"))
+        for parent in dict.fromkeys(parent for _, parent in refs):
+            columns = [F.struct(F.lit(c).alias("column"), F.col(c).alias("ref")) for c, p in refs if p == parent]
+            by_parent.setdefault(parent, []).append(tables[child].select(
+                F.lit(child).alias("table_name"), F.col(KEYS[child]).alias("row_key"), F.inline(F.array(*columns)))
+                .where("ref is not null"))
     for parent, refs in by_parent.items():
         keys = tables[parent].select(F.col(KEYS[parent]).alias("ref"))
         missing = reduce(DataFrame.unionByName, refs).join(keys, "ref", "left_anti")

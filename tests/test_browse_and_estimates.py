@@ -64,11 +64,10 @@ def test_pages(spark, sf001):
     assert {r.total_count for r in p3} == {total}
 
 
-def test_deep_pages_number_rows_in_parallel(spark, sf001, monkeypatch):
-    top_k = catalog.slice_rows(spark, sf001, offset=1500, limit=40).orderBy("position").collect()
-    monkeypatch.setattr(browse, "TOP_K_PAGE_ROWS", 10)
+def test_deep_pages_keep_key_order(spark, sf001):
     deep = catalog.slice_rows(spark, sf001, offset=1500, limit=40).orderBy("position").collect()
-    assert [tuple(r) for r in deep] == [tuple(r) for r in top_k]
+    ids = sorted(r.match_id for r in catalog.filter_matches(spark, sf001).select("match_id").collect())
+    assert [r.match_id for r in deep] == ids[1500:1540]
     assert [r.position for r in deep] == list(range(1501, 1541))
 
 

@@ -22,6 +22,7 @@ DATA_JOBS = [
     "regression_metrics", "player_prediction_accuracy", "grade_metrics", "integrity_check", "ingest_json",
     "validate_records", "validate_match_records", "update_records", "cascade_delete", "export_json",
     "player_request_features", "holdout_split", "standardize", "head_to_head", "toss_impact",
+    "asof_match_features", "prediction_calibration",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
