@@ -239,10 +239,13 @@ def near_duplicates(docs: DataFrame, size: int, percent: int, agree: float = AGR
     def shingled(batches):
         for rows, data, offsets in segments.slices(batches):
             row, value = shingles(data, offsets, size)
-            cuts = np.r_[0, np.cumsum(np.bincount(row, minlength=len(offsets) - 1))].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
+            sizes = np.bincount(row, minlength=len(offsets) - 1)
+            cuts = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+            found = pa.RecordBatch.from_arrays(
                 [rows.column("cluster"), rows.column("node"),
                  pa.ListArray.from_arrays(pa.array(cuts), pa.array(value.view(np.int64)))], ["cluster", "node", "shingles"])
+            # other texts under the same doc_id are not the one that was chosen
+            yield found.filter(pa.array(set_ids(value, sizes) == rows.column("node").to_numpy()))
 
     holders = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = clusters.withColumnRenamed("component", "cluster").join(holders, "node")

@@ -67,6 +67,18 @@ def test_near_duplicates_match_all_pairs(make_docs, size, percent):
     assert len(rows) == len(texts)
 
 
+def test_texts_under_one_id_are_told_apart(spark):
+    rows = []
+    for i in range(20):
+        first = [f"w{i}x{k}" for k in range(60)]
+        second = [*first[:20], "new", *first[21:40], "new", *first[41:]]  # shares 70 % of the shingles
+        rows += [(100 + i, first), (100 + i, second), (i, first[:-1] + ["end"]), (50 + i, second[:-1] + ["last"])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = shingle_join.near_duplicates(docs, 5, 80).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted(
+        pair for i in range(20) for pair in ((i, i), (50 + i, 50 + i), (100 + i, i), (100 + i, 50 + i)))
+
+
 def test_the_tree_leaves_out_only_pairs_that_are_not_similar():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.integers(0, 60 * (1 + i % 9), 40 + i)) for i in range(70)]
