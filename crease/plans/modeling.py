@@ -357,6 +357,20 @@ def fit_groves(spec: ModelSpec, pipeline: Pipeline, train: DataFrame) -> Pipelin
     return PipelineModel(stages=[*prepare.stages, *grown, mean])
 
 
+def growing_forest_accuracy(groves: list, rows: DataFrame) -> list[float]:
+    """Accuracy on ``rows`` of the forest made of the first grove, the first two, and so on.
+
+    Groves are classifier forests with equally many trees, so that the mean of
+    their probabilities is the probability of the whole.
+    """
+    total, right = F.lit(0.0), []
+    for i, grown in enumerate(groves):
+        rows = grown.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"_grove{i}").transform(rows)
+        total = total + vector_to_array(F.col(f"_grove{i}")).getItem(1)
+        right.append(F.avg(((total > (i + 1) / 2) == (F.col("label") == 1)).cast("double")))
+    return list(rows.agg(*right).first())
+
+
 def fit(spec: ModelSpec, split: Split) -> TrainedModel:
     kept = {c: top_categories(split.train, c, k) for c, k in spec.top_categories.items()}
     pipeline = build_pipeline(spec, kept)

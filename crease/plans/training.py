@@ -9,6 +9,7 @@ released afterwards.
 from __future__ import annotations
 
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -187,7 +188,8 @@ def tune_match_model(spark: SparkSession, root: str, store: ModelStore | None =
     rows to split and grow at most 30 levels, so grid points that differ only
     in the minimum split, or in 30 versus unlimited depth, fit the same
     forest: each distinct forest is cross-validated once and its score is
-    reported for every grid point it stands for.  The best point (highest
+    reported for every grid point it stands for.  Forests that differ only
+    in their number of trees share trees.  The best point (highest
     mean accuracy, ties to the earlier point) is refitted on all training
     rows and saved.
     """
@@ -201,31 +203,37 @@ def tune_match_model(spark: SparkSession, root: str, store: ModelStore | None =
         trees, depth, _split, leaf = point
         return trees, DEEPEST_TREE if depth is None else min(depth, DEEPEST_TREE), leaf
 
-    def spec_of(forest):
-        return M.MATCH_FOREST.with_params(seed=seed, numTrees=forest[0], maxDepth=forest[1], minInstancesPerNode=forest[2])
+    def spec_of(trees, depth, leaf, part=0):
+        return M.MATCH_FOREST.with_params(seed=seed + part, numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf)
 
-    prepared = {}
-    for fold in range(folds):
-        prepare = M.build_pipeline(M.MATCH_FOREST)
-        prepare = Pipeline(stages=prepare.getStages()[:-1]).fit(train.where(F.col("fold") != fold))
-        rows = prepare.transform(train).select("features", "label", (F.col("fold") == fold).alias("held_out"))
-        prepared[fold] = [rows.where(F.col("held_out") == h).persist() for h in (False, True)]
+    @inheritable_thread_target(spark)
+    def prepare(fold: int) -> list[DataFrame]:
+        steps = Pipeline(stages=M.build_pipeline(M.MATCH_FOREST).getStages()[:-1]).fit(train.where(F.col("fold") != fold))
+        rows = steps.transform(train).select("features", "label", (F.col("fold") == fold).alias("held_out"))
+        return [rows.where(F.col("held_out") == h).persist() for h in (False, True)]
+
+    counts = sorted({p[0] for p in grid})
+    grove = math.gcd(*counts)
 
     @inheritable_thread_target(spark)
-    def accuracy(task) -> float:
-        forest, fold = task
+    def accuracies(task) -> dict:
+        (depth, leaf), fold = task
         seen, unseen = prepared[fold]
-        scored = M._estimator(spec_of(forest)).fit(seen).transform(unseen)
-        return scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        groves = [M._estimator(spec_of(grove, depth, leaf, part)).fit(seen) for part in range(counts[-1] // grove)]
+        right = M.growing_forest_accuracy(groves, unseen)
+        return {(trees, depth, leaf, fold): right[trees // grove - 1] for trees in counts}
 
-    tasks = [(f, fold) for f in sorted({forest_of(p) for p in grid}, reverse=True) for fold in range(folds)]
+    found = {}
     with ThreadPoolExecutor(parallelism) as pool:
-        found = dict(zip(tasks, pool.map(accuracy, tasks)))
+        prepared = dict(zip(range(folds), pool.map(prepare, range(folds))))
+        shapes = sorted({forest_of(p)[1:] for p in grid}, key=lambda shape: (-shape[0], shape[1]))  # slowest first
+        for part in pool.map(accuracies, [(shape, fold) for shape in shapes for fold in range(folds)]):
+            found |= part
     for part in (part for parts in prepared.values() for part in parts):
         part.unpersist()
-    scored = [(*p, sum(found[forest_of(p), fold] for fold in range(folds)) / folds) for p in grid]
+    scored = [(*p, sum(found[*forest_of(p), fold] for fold in range(folds)) / folds) for p in grid]
     best = max(range(len(scored)), key=lambda i: (scored[i][4], -i))
-    store.save(M.fit(spec_of(forest_of(grid[best])), split))
+    store.save(M.fit(spec_of(*forest_of(grid[best])), split))
     split.release()
     out = [(t, d, s, l, a, i == best) for i, (t, d, s, l, a) in enumerate(scored)]
     return spark.createDataFrame(out, "num_trees int, max_depth int, min_split int, min_leaf int, "
