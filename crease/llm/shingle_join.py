@@ -13,6 +13,7 @@ together, leaving out pairs of nodes whose sets cannot overlap enough.
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from crease.session import checkpoint_root
 
 WIDTH = 1.5
 AGREE = 12
-LEAST = 8
+LARGEST, LEAST, SMALLEST = 40, 8, 3
+WAYS = 8
 BLOCK = 128
 FANOUT = 8
 BITS = 4096
@@ -57,30 +59,55 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     return row[new], value[new]
 
 
-def key_plan(level: np.ndarray, similarity: float, agree: float = AGREE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@cache
+def class_plan(level: int, similarity: float, agree: float) -> tuple[int, int, int]:
     """For sets in a size class: into how many parts to cut them, in how many ways, and a part's least shingles.
 
-    Small sets: one part more than two similar sets can differ in, in four
-    ways since a part in which both agree may be empty.  Larger sets: parts as
-    large as leaves ``agree`` of them alike, on average, in two sets that are
-    just similar enough; all of them differ with probability exp(-agree).
+    Two similar sets both take part in the class that the size of their union
+    falls in, so the plan has to hold for unions of all sizes in the class.
+    Few differences: one part more than there can be, in as many ways as make up
+    for parts in which both agree because they are empty.  More differences: parts
+    as large as leaves ``agree`` of them alike, on average, in two sets that are
+    just similar enough, over all ways.  Either way no part is alike with
+    probability exp(-agree) at most.
     """
-    top, low = WIDTH ** (level + 1), WIDTH ** level * similarity
-    differ = np.floor(2 * top * (1 - similarity) / (1 + similarity) + 1e-9)
-    size = np.arange(LEAST, 41)
-    alike = low[:, None] / size * np.exp(-(1 - similarity) / similarity * size)
-    best = np.where(alike >= agree, size, 0).max(axis=1)
-    best = np.where(best > 0, best, LEAST)
-    ways = np.maximum(1, np.ceil(agree / (low / best * np.exp(-(1 - similarity) / similarity * best))))
-    small = differ < 8
-    return (np.where(small, differ + 1, np.ceil(low / best)).astype(np.int64),
-            np.where(small, np.where(differ > 0, 4, 1), ways).astype(np.int64),
-            np.where(small, 1, best // 2))
+    unions = WIDTH ** level, WIDTH ** (level + 1)
+    most = int((1 - similarity) * unions[1] + 1e-9)
+    if most < 8:
+        sure = [max(similarity * unions[0], differ * similarity / (1 - similarity)) * np.log((most + 1) / differ)
+                for differ in range(1, most + 1)]
+        return most + 1, int(np.ceil(agree / min(sure, default=agree))), 1
+    for size in range(LARGEST, SMALLEST - 1, -1):
+        parts, least = int(np.ceil(similarity * unions[0] / size)), size // 2
+        if parts < 2:
+            continue
+        alike = min(parts * (1 - 1 / parts) ** ((1 - similarity) * union) * at_least(least, similarity * union, parts)
+                    for union in unions)
+        ways = int(np.ceil(agree / max(alike, 1e-3)))
+        if ways <= (1 if size > LEAST else WAYS):
+            break
+    return parts, ways, least
+
+
+def at_least(least: int, shingles: float, parts: int) -> float:
+    """Probability that a part gets ``least`` of so many shingles or more."""
+    chance, fewer = (1 - 1 / parts) ** shingles, 0.0
+    for n in range(least):
+        fewer += chance
+        chance *= (shingles - n) / (n + 1) / (parts - 1)
+    return 1 - fewer
+
+
+def key_plan(level: np.ndarray, similarity: float, agree: float = AGREE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``class_plan`` of each row's size class, as arrays of parts, ways and least shingles."""
+    levels, at = np.unique(level, return_inverse=True)
+    plans = np.array([class_plan(int(n), similarity, agree) for n in levels], dtype=np.int64).reshape(-1, 3)
+    return plans[at, 0], plans[at, 1], plans[at, 2]
 
 
 def part_keys(row: np.ndarray, value: np.ndarray, sizes: np.ndarray, similarity: float,
               agree: float = AGREE) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key): similar sets have a key in common (see ``key_plan`` for how surely).
+    """(row, key): similar sets have a key in common (see ``class_plan`` for how surely).
 
     A key stands for all shingles of one part.  Sizes fall in classes of ratio
     ``WIDTH``; a set that could have a partner in the next class takes part there too.

@@ -67,6 +67,23 @@ def test_near_duplicates_match_all_pairs(make_docs, size, percent):
     assert len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("union", [10, 50, 190, 1000, 2000, 53_700])
+def test_sets_just_similar_enough_share_a_part_whatever_their_size(percent, union):
+    rng = np.random.default_rng(union)
+    pairs, common = max(50, 400_000 // union), union * percent // 100
+    sets = []
+    for i in range(pairs):
+        values = rng.integers(0, 2 ** 64, union, dtype=np.uint64)
+        own = common + (union - common) // 2 * (i % 2)  # two equal sets, or one inside the other
+        sets += [np.sort(values[:own]), np.sort(np.r_[values[:common], values[own:]])]
+    sizes = np.array([len(s) for s in sets])
+    row, key = shingle_join.part_keys(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), sizes, percent / 100)
+    order = np.argsort(key)
+    row, key = row[order], key[order]
+    assert len(np.unique(row[1:][key[1:] == key[:-1]] // 2)) == pairs
+
+
 def test_texts_under_one_id_are_told_apart(spark):
     rows = []
     for i in range(20):
