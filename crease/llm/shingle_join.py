@@ -287,7 +287,7 @@ def near_duplicates(docs: DataFrame, size: int, percent: int, agree: float = AGR
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
-def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80, agree: float = 8) -> DataFrame:
+def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80, agree: float = AGREE) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest doc_id, with all its columns.
 
     Rows that repeat a doc_id count as one document.

@@ -96,6 +96,18 @@ def test_texts_under_one_id_are_told_apart(spark):
         pair for i in range(20) for pair in ((i, i), (50 + i, 50 + i), (100 + i, i), (100 + i, 50 + i)))
 
 
+def test_one_of_each_pair_of_long_near_copies_is_kept(spark):
+    texts = []
+    for i in range(80):
+        words = [f"{i}w{k}" for k in range(133 * 45 + 4)]
+        texts.append(" ".join(words))
+        words[20:133 * 45:45] = ["new" + str(k) for k in range(133)]  # shares 80 % of the five-word shingles
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    kept = shingle_join.keep_one_each(docs).select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(0, 160, 2))
+
+
 def test_the_tree_leaves_out_only_pairs_that_are_not_similar():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.integers(0, 60 * (1 + i % 9), 40 + i)) for i in range(70)]
