@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crease.llm.identity import document_key
 from crease.session import checkpoint_root
 from crease.sources.sinks import assign_keys
 
@@ -132,11 +133,14 @@ def word_count(text: str = "text"):
 def mix_rows(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """``docs`` as the mix takes them: some rows not at all, some once, some twice, with all their columns.
 
-    Rows that repeat a doc_id are one document, taken from one of them.
+    Rows that repeat a doc_id are one document, taken from one of them; so are
+    rows without a doc_id that repeat a text.
     """
-    taken = (mix(docs.select("doc_id", "source", word_count().alias("size")).dropDuplicates(["doc_id"]), seed)
-             .where("copies > 0").select("doc_id", F.sequence(F.lit(1).cast("long"), F.col("copies")).alias("_copies")))
-    return (docs.join(taken, "doc_id").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("_key", document_key())
+    sized = keyed.select(F.col("_key").alias("doc_id"), "source", word_count().alias("size")).dropDuplicates(["doc_id"])
+    taken = (mix(sized, seed).where("copies > 0")
+             .select(F.col("doc_id").alias("_key"), F.sequence(F.lit(1).cast("long"), F.col("copies")).alias("_copies")))
+    return (keyed.join(taken, "_key").dropDuplicates(["_key"])
             .select(*[F.col(c) for c in docs.columns], F.explode("_copies").alias("_copy")).drop("_copy"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import segments
+from crease.llm.identity import document_key
 from crease.llm.linking import block_pairs, comparable, connected, lowest_linked
 from crease.session import checkpoint_root
 
@@ -290,10 +291,13 @@ def near_duplicates(docs: DataFrame, size: int, percent: int, agree: float = AGR
 def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80, agree: float = AGREE) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest doc_id, with all its columns.
 
-    Rows that repeat a doc_id count as one document.
+    Rows that repeat a doc_id count as one document, as do rows without a doc_id
+    that repeat a text; of a group, these are kept only if no other has a doc_id.
     """
-    kept = near_duplicates(docs, size, percent, agree).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("_key", document_key())
+    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), size, percent, agree)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from crease.llm import mixing
+from crease.llm import mixing, shingle_join
 
 
 def water_fill(sizes):
@@ -59,3 +59,13 @@ def test_empty_table_and_word_counts(spark, make_docs):
     assert mixing.mix(spark.range(0).selectExpr("id doc_id", "'a' source", "id size")).count() == 0
     counts = make_docs([None, "", " \t\n", "a b c\x0bd", "x" * 9]).select("doc_id", mixing.word_count().alias("n"))
     assert dict(map(tuple, counts.collect())) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 1}
+
+
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    words = [f"w{k}" for k in range(100)]
+    texts = {"a": words, "b": [*words[:-1], "end"], "c": words[::-1], "d": ["other", *words[::-2]]}
+    rows = [(7 if name == "b" else None, " ".join(text), "s") for name, text in texts.items()]
+    docs = spark.createDataFrame(rows + rows[2:3], "doc_id long, text string, source string")
+    kept = shingle_join.keep_one_each(docs)
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect()[1:4])
+    assert {r["text"] for r in mixing.mix_rows(docs).collect()} == {r[1] for r in rows}
