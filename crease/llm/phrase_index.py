@@ -36,15 +36,23 @@ def passages(items: DataFrame) -> DataFrame:
             .where("term <> ''"))
 
 
+def kept(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again: joins with the index then know how few they are."""
+    folder = f"{checkpoint_root(rows.sparkSession)}/phrase-search-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def build_index(docs: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
     """Write the postings (doc_id, doc, pos, term) of ``docs`` (doc_id, text) for the terms of ``wanted`` to a new folder.
 
     ``doc`` tells apart texts under one doc_id.  Every row also has one posting
     of the empty term, right behind its last word: it gives the text's length.
     """
-    vocabulary = wanted.select("term").unionByName(docs.sparkSession.createDataFrame([("",)], "term string")).distinct()
+    vocabulary = kept(wanted.select("term").unionByName(docs.sparkSession.createDataFrame([("",)], "term string")).distinct())
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), terms().alias("terms"))
-    postings = split.select("doc_id", "doc", F.posexplode("terms").alias("pos", "term")).where("pos > 0")
+    # no text lacks terms; asking for outer rows spares a first split of every text to find that out
+    postings = split.select("doc_id", "doc", F.posexplode_outer("terms").alias("pos", "term")).where("pos > 0")
     postings.join(vocabulary, "term", "left_semi").select("doc_id", "doc", "pos", "term").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
@@ -76,14 +84,14 @@ def find_passages(index: DataFrame, words: DataFrame, size: int = WINDOW, slack:
     word in the passage, from 1, and ``places`` are the document's words in it.
     """
     near = F.sequence(F.lit(-slack), F.lit(slack))
-    pairs = rarest_pairs(words, index, size)
+    pairs = kept(rarest_pairs(words, index, size))
     starts = (index.join(pairs, "term").select("doc", "passage", "pos", "i", "other_i", "other", F.explode(near).alias("off"))
               .select("doc", "passage", (F.col("pos") - F.col("i") - F.col("off")).alias("start"), "other_i", "other")
               .select("*", F.explode(near).alias("off"))
               .select("doc", "passage", "start", F.col("other").alias("term"),
                       (F.col("start") + F.col("other_i") + F.col("off")).alias("pos")).distinct())
     others = index.select("doc", "pos", "term").join(pairs.select(F.col("other").alias("term")).distinct(), "term", "left_semi")
-    agreed = starts.join(others, ["doc", "pos", "term"], "left_semi").select("doc", "passage", "start").distinct().checkpoint()
+    agreed = kept(starts.join(others, ["doc", "pos", "term"], "left_semi").select("doc", "passage", "start").distinct())
 
     expected = (agreed.join(words, "passage").select("doc", "passage", "item", "start", "i", "term", F.explode(near).alias("off"))
                 .withColumn("pos", F.col("start") + F.col("i") + F.col("off")))
