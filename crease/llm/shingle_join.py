@@ -1,20 +1,19 @@
 """Find all pairs of texts whose sets of word shingles are similar, and the groups they form.
 
-Two sets of Jaccard similarity ``t`` differ in few shingles: at most
-``(1 - t) / (1 + t)`` of their sizes' sum.  Cutting the space of shingles into one
-part more leaves some part in which both sets agree entirely.  Texts that agree
-in a part meet in a cluster, and only they are compared.
-
-Each cluster is joined with itself by signature trees: a node holds the combined
-token bitmap and the size range of the sets below it, and two trees are walked
-together, leaving out pairs of nodes whose sets cannot overlap enough.
+The sets are joined by signature trees: a node holds the combined token bitmap and
+the size range of the sets below it, and two trees are walked together, leaving out
+pairs of nodes whose sets cannot overlap enough.  Only the pairs that are left are
+intersected.
+
+A tree over unrelated texts could leave out nothing: its bitmaps fill up.  So each
+tree holds a cluster of texts that have a key in common.  A key stands for the lowest
+shingles of a set in several random orders; two sets have the same lowest shingle with
+the probability of their Jaccard similarity.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +24,14 @@ from crease.llm.identity import document_key
 from crease.llm.linking import block_pairs, comparable, connected, lowest_linked
 from crease.session import checkpoint_root
 
-WIDTH = 1.5
 AGREE = 12
-LARGEST, LEAST, SMALLEST = 40, 8, 3
-WAYS = 8
+#: Random orders for all keys of a set.
+ORDERS = 420
 BLOCK = 128
 FANOUT = 8
 BITS = 4096
+#: Pairs that are intersected at a time.
+PAIRS = 2048
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,79 +60,29 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     return row[new], value[new]
 
 
-@cache
-def class_plan(level: int, similarity: float, agree: float) -> tuple[int, int, int]:
-    """For sets in a size class: into how many parts to cut them, in how many ways, and a part's least shingles.
+def key_plan(similarity: float, agree: float = AGREE) -> tuple[int, int]:
+    """(keys, orders): how many keys a set gets, and from how many orders each is made.
 
-    Two similar sets both take part in the class that the size of their union
-    falls in, so the plan has to hold for unions of all sizes in the class.
-    Few differences: one part more than there can be, in as many ways as make up
-    for parts in which both agree because they are empty.  More differences: parts
-    as large as leaves ``agree`` of them alike, on average, in two sets that are
-    just similar enough, over all ways.  Either way no part is alike with
-    probability exp(-agree) at most.
-    """
-    unions = WIDTH ** level, WIDTH ** (level + 1)
-    most = int((1 - similarity) * unions[1] + 1e-9)
-    if most < 8:
-        sure = [max(similarity * unions[0], differ * similarity / (1 - similarity)) * np.log((most + 1) / differ)
-                for differ in range(1, most + 1)]
-        return most + 1, int(np.ceil(agree / min(sure, default=agree))), 1
-    for size in range(LARGEST, SMALLEST - 1, -1):
-        parts, least = int(np.ceil(similarity * unions[0] / size)), size // 2
-        if parts < 2:
-            continue
-        alike = min(parts * (1 - 1 / parts) ** ((1 - similarity) * union) * at_least(least, similarity * union, parts)
-                    for union in unions)
-        ways = int(np.ceil(agree / max(alike, 1e-3)))
-        if ways <= (1 if size > LEAST else WAYS):
-            break
-    return parts, ways, least
-
-
-def at_least(least: int, shingles: float, parts: int) -> float:
-    """Probability that a part gets ``least`` of so many shingles or more."""
-    chance, fewer = (1 - 1 / parts) ** shingles, 0.0
-    for n in range(least):
-        fewer += chance
-        chance *= (shingles - n) / (n + 1) / (parts - 1)
-    return 1 - fewer
-
-
-def key_plan(level: np.ndarray, similarity: float, agree: float = AGREE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``class_plan`` of each row's size class, as arrays of parts, ways and least shingles."""
-    levels, at = np.unique(level, return_inverse=True)
-    plans = np.array([class_plan(int(n), similarity, agree) for n in levels], dtype=np.int64).reshape(-1, 3)
-    return plans[at, 0], plans[at, 1], plans[at, 2]
-
-
-def part_keys(row: np.ndarray, value: np.ndarray, sizes: np.ndarray, similarity: float,
-              agree: float = AGREE) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key): similar sets have a key in common (see ``class_plan`` for how surely).
-
-    A key stands for all shingles of one part.  Sizes fall in classes of ratio
-    ``WIDTH``; a set that could have a partner in the next class takes part there too.
+    Two sets that are just similar enough share ``agree`` keys on average, so that
+    they share none with probability exp(-agree) at most, whatever their sizes.
+    More orders for each key keep less similar sets apart; ``ORDERS`` limits their work.
     """
-    own_level = np.floor(np.log(np.maximum(sizes, 1)) / np.log(WIDTH)).astype(np.int64)
-    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64))]
-    for step in (0, 1):
-        level = own_level + step
-        parts, ways, least = key_plan(level, similarity, agree)
-        ways = np.where((sizes > 0) & ((step == 0) | (sizes >= similarity * WIDTH ** level * 0.999999)), ways, 0)
-        for way in range(int(ways.max(initial=0))):
-            own = np.flatnonzero((ways > way)[row])
-            r, v = row[own], value[own]
-            if way:
-                v = segments.mix(v + np.uint64(way))
-                order = np.lexsort((v, r))
-                r, v = r[order], v[order]
-            part = ((v >> np.uint64(32)) * parts[r].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-            first = np.flatnonzero(np.r_[True, (r[1:] != r[:-1]) | (part[1:] != part[:-1])])
-            tag = ((level[r[first]] * 64 + way << 32) + part[first]).astype(np.uint64)
-            key = segments.mix(np.add.reduceat(segments.mix(v), first) + segments.mix(tag))
-            full = np.diff(np.r_[first, len(r)]) >= least[r[first]]
-            found.append((r[first][full], key[full]))
-    return np.concatenate([r for r, _ in found]), np.concatenate([k for _, k in found])
+    plans = [(int(np.ceil(agree / similarity ** orders - 1e-9)), orders) for orders in range(1, ORDERS)]
+    return max((plan for plan in plans if plan[0] * plan[1] <= ORDERS), key=lambda plan: plan[1], default=plans[0])
+
+
+def sketch_keys(value: np.ndarray, sizes: np.ndarray, similarity: float, agree: float = AGREE) -> np.ndarray:
+    """One row of keys for each set that isn't empty, from the sets' hashes one after another."""
+    keys, orders = key_plan(similarity, agree)
+    first = (np.cumsum(sizes) - sizes)[sizes > 0]
+    out = np.zeros((len(first), keys), dtype=np.uint64)
+    if len(first):
+        short = (value >> np.uint64(32)).astype(np.uint32)
+        factors = segments.mix(np.arange(1, keys * orders + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+        for i, factor in enumerate(factors):
+            lowest = np.minimum.reduceat(short * factor, first)
+            out[:, i // orders] = segments.mix(out[:, i // orders] + lowest + np.uint64(i))
+    return out
 
 
 def set_ids(value: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -149,12 +99,11 @@ def describe(docs: DataFrame, size: int, similarity: float, agree: float = AGREE
             row, value = shingles(data, offsets, size)
             sizes = np.bincount(row, minlength=len(offsets) - 1)
             node = set_ids(value, sizes)
-            at, key = part_keys(row, value, sizes, similarity, agree)
-            order = np.argsort(at, kind="stable")
-            cuts = np.r_[0, np.cumsum(np.bincount(at, minlength=len(sizes)))].astype(np.int32)
+            keys = sketch_keys(value, sizes, similarity, agree)
+            cuts = np.r_[0, np.cumsum((sizes > 0) * keys.shape[1])].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(sizes), pa.array(node, mask=sizes == 0),
-                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(key[order].view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.ravel().view(np.int64)))],
                 ["doc_id", "n_shingles", "node", "keys"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -179,8 +128,8 @@ class Tree:
             self.levels.append((np.bitwise_or.reduceat(packed, at), np.minimum.reduceat(low, at),
                                 np.maximum.reduceat(high, at), np.maximum.reduceat(spare, at)))
 
-    def pairs(self, similarity: float) -> np.ndarray:
-        """Matrix of the sets that may be similar, from walking the tree against itself."""
+    def pairs(self, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of sets that may be similar, each once, from walking the tree against itself."""
         a = b = np.zeros(1, dtype=np.int64)
         for depth in range(len(self.levels) - 1, -1, -1):
             packed, low, high, spare = self.levels[depth]
@@ -198,25 +147,23 @@ class Tree:
             most = np.minimum(common + np.minimum(spare[a], spare[b]), np.minimum(high[a], high[b]))
             keep = most * (1 + similarity) >= similarity * (low[a] + low[b]) - 1e-6
             a, b = a[keep], b[keep]
-        found = np.zeros((len(self.levels[0][1]),) * 2, dtype=bool)
-        found[a, b] = found[b, a] = True
-        return found
+        return a[a != b], b[a != b]
 
 
-def overlaps(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
-    """Exact sizes of all intersections of ``n`` sets."""
-    order = np.argsort(value, kind="stable")
-    row, value = row[order], value[order]
-    same = value[1:] == value[:-1]
-    shared = np.r_[same, False] | np.r_[False, same]
-    row, word = row[shared], np.cumsum(np.r_[True, ~same][shared]) - 1
-    total = np.zeros((n, n), dtype=np.float32)
-    for low in range(0, int(word.max(initial=-1)) + 1, 8192):
-        a, b = np.searchsorted(word, [low, low + 8192])
-        has = np.zeros((n, 8192), dtype=np.float32)
-        has[row[a:b], word[a:b] - low] = 1
-        total += has @ has.T
-    return np.rint(total).astype(np.int64)
+def overlaps(value: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact sizes of the intersections of the sets ``a`` with the sets ``b``."""
+    words, word = np.unique(value, return_inverse=True)
+    row, first = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+    held = np.sort(row * len(words) + word)
+    out = np.zeros(len(a), dtype=np.int64)
+    for low in range(0, len(a), PAIRS):
+        x, y = a[low:low + PAIRS], b[low:low + PAIRS]
+        pair = np.repeat(np.arange(len(x)), sizes[x])
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[x]) - sizes[x], sizes[x]) + first[x][pair]
+        wanted = y[pair] * len(words) + word[place]
+        found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+        out[low:low + PAIRS] = np.bincount(pair[found], minlength=len(x))
+    return out
 
 
 def link_clusters(members: DataFrame, percent: int) -> DataFrame:
@@ -233,10 +180,13 @@ def link_clusters(members: DataFrame, percent: int) -> DataFrame:
         node, block = (group.column(c).to_numpy()[order] for c in ("node", "block"))
         row, value = np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy().view(np.uint64)
         first, second = (group.column(c)[0].as_py() for c in ("first", "second"))
-        similar = comparable(block, first, second) & Tree(row, value, sizes).pairs(percent / 100)
-        if similar.any():
-            common = overlaps(row, value, len(sizes))
-            similar &= 100 * common >= percent * (sizes[:, None] + sizes - common)
+        x, y = Tree(row, value, sizes).pairs(percent / 100)
+        meet = comparable(block, first, second)[x, y]
+        x, y = x[meet], y[meet]
+        common = overlaps(value, sizes, x, y)
+        close = 100 * common >= percent * (sizes[x] + sizes[y] - common)
+        similar = np.zeros((len(sizes),) * 2, dtype=bool)
+        similar[x[close], y[close]] = similar[y[close], x[close]] = True
         low = lowest_linked(similar)
         at = np.flatnonzero(low != np.arange(len(low)))
         return pa.table({"a": node[at], "b": node[low[at]]})
@@ -260,7 +210,10 @@ def near_duplicates(docs: DataFrame, size: int, percent: int, agree: float = AGR
     place = f"{checkpoint_root(spark)}/shingle-join-{uuid.uuid4().hex}"
     describe(docs, size, percent / 100, agree).write.parquet(place)
     sets = spark.read.parquet(place)
-    keys = sets.where("node is not null").select("node", F.explode("keys").alias("key"))
+    # equal sets are searched once; read from a table, so that joins know how many there are
+    sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{place}-holders")
+    holders = spark.read.parquet(f"{place}-holders")
+    keys = sets.join(holders, ["node", "doc_id"], "left_semi").select("node", F.explode("keys").alias("key"))
     least = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("key", "a")
     clusters = connected(keys.join(least, "key").where("a < node").select("a", F.col("node").alias("b")))
 
@@ -275,17 +228,16 @@ def near_duplicates(docs: DataFrame, size: int, percent: int, agree: float = AGR
             # other texts under the same doc_id are not the one that was chosen
             yield found.filter(pa.array(set_ids(value, sizes) == rows.column("node").to_numpy()))
 
-    holders = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = clusters.withColumnRenamed("component", "cluster").join(holders, "node")
     members = (docs.select("doc_id", "text").join(chosen, "doc_id").select("cluster", "node", "text")
                .mapInArrow(shingled, "cluster long, node long, shingles array<long>"))
     counts = clusters.groupBy(F.col("component").alias("cluster")).agg(F.count(F.lit(1)).alias("members"))
     groups = connected(link_clusters(members.join(counts, "cluster"), percent))
-    grouped = sets.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    lowest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    return grouped.join(lowest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
+    lowest = groups.join(holders, "node").groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    labels = holders.join(groups.join(lowest, "component").select("node", "lowest"), "node", "left").select(
+        "node", F.coalesce("lowest", "doc_id").alias("component_id"))
+    return sets.select("doc_id", "n_shingles", "node").join(labels, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80, agree: float = AGREE) -> DataFrame:

@@ -69,7 +69,7 @@ def test_near_duplicates_match_all_pairs(make_docs, size, percent):
 
 @pytest.mark.parametrize("percent", [80, 90])
 @pytest.mark.parametrize("union", [10, 50, 190, 1000, 2000, 53_700])
-def test_sets_just_similar_enough_share_a_part_whatever_their_size(percent, union):
+def test_sets_just_similar_enough_share_a_key_whatever_their_size(percent, union):
     rng = np.random.default_rng(union)
     pairs, common = max(50, 400_000 // union), union * percent // 100
     sets = []
@@ -78,10 +78,9 @@ def test_sets_just_similar_enough_share_a_part_whatever_their_size(percent, unio
         own = common + (union - common) // 2 * (i % 2)  # two equal sets, or one inside the other
         sets += [np.sort(values[:own]), np.sort(np.r_[values[:common], values[own:]])]
     sizes = np.array([len(s) for s in sets])
-    row, key = shingle_join.part_keys(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), sizes, percent / 100)
-    order = np.argsort(key)
-    row, key = row[order], key[order]
-    assert len(np.unique(row[1:][key[1:] == key[:-1]] // 2)) == pairs
+    keys = shingle_join.sketch_keys(np.concatenate(sets), sizes, percent / 100)
+    assert (keys[::2] == keys[1::2]).any(axis=1).all()
+    assert len(np.unique(keys[::2])) == keys[::2].size  # sets with nothing in common share none
 
 
 def test_texts_under_one_id_are_told_apart(spark):
@@ -114,11 +113,14 @@ def test_the_tree_leaves_out_only_pairs_that_are_not_similar():
     sets.sort(key=len)
     row, value = np.repeat(np.arange(70), [len(s) for s in sets]), segments.mix(np.concatenate(sets))
     sizes = np.array([len(s) for s in sets])
-    common = shingle_join.overlaps(row, value, 70)
-    assert all(common[a, b] == len(np.intersect1d(sets[a], sets[b])) for a in range(70) for b in range(a))
-    near = common >= 0.5 * (sizes[:, None] + sizes - common)
-    assert shingle_join.Tree(row, value, sizes).pairs(0.5)[near].all()
-    assert not shingle_join.Tree(row, value, sizes).pairs(0.9).all()
+    every = np.triu_indices(70, 1)
+    common = shingle_join.overlaps(value, sizes, *every)
+    assert common.tolist() == [len(np.intersect1d(sets[a], sets[b])) for a, b in zip(*every)]
+    near = common >= 0.5 * (sizes[every[0]] + sizes[every[1]] - common)
+    left = set(zip(*(x.tolist() for x in shingle_join.Tree(row, value, sizes).pairs(0.5))))
+    assert {(int(a), int(b)) for a, b, n in zip(*every, near) if n} <= left
+    fewer = shingle_join.Tree(row, value, sizes).pairs(0.9)
+    assert len(fewer[0]) < len(left) < len(every[0])
 
 
 def test_vectors_match_brute_force(spark):
