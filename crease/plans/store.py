@@ -2,7 +2,8 @@
 
 Models live under ``<spark.checkpoint.dir>/crease-store/<store id>``, where
 the store id is a digest of the tables' location and files, so models fitted
-on other tables are never picked up.  Every save goes to a new folder and is
+on other tables are never picked up.  Appended rows and streams outlive changes of
+the tables: their folder is named after the location alone.  Every save goes to a new folder and is
 recorded in a small registry table (one JSON row per save); loading takes the
 latest entry of a name.  Nothing is overwritten or deleted.
 """
@@ -35,9 +36,10 @@ def store_id(spark: SparkSession, root: str, tables: tuple[str, ...] = ("fixture
     return hashlib.sha1(f"{root.rstrip('/')} {total}".encode()).hexdigest()[:16]
 
 
-def appended_folder(spark: SparkSession, root: str, table: str) -> str:
-    """Where rows appended to a stored table are kept, whatever happens to the other tables."""
-    return f"{checkpoint_root(spark)}/crease-store/{store_id(spark, root, (table,))}/appended/{table}"
+def lasting_folder(spark: SparkSession, root: str, kind: str) -> str:
+    """Where what belongs to a store's location is kept, whatever happens to its tables: appended rows, streams."""
+    place = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/crease-store/{place}/{kind}"
 
 
 def _params_key(spec: ModelSpec) -> str:

@@ -1,83 +1,52 @@
 """Match prediction requests as a stream: each match that needs a prediction, exactly once.
 
-The request feed is read with a file stream source.  Validation joins the
-stream to the static fixtures and players, and matches with stored
-predictions (as stored when the stream starts) are removed by a stream-static
-anti-join.  A stateful operator keyed by match keeps one small state row per
-emitted match, so a match is emitted in the first micro-batch that has a
-qualifying request for it (with that batch's lowest request id) and never
-again.  The Parquet sink and the checkpoint make the output exactly-once
-across retries and restarts.
+New rows of the request feed are landed as files and read as a stream.  Each
+micro-batch keeps the lowest qualifying request of every match, leaves out matches
+that have a stored prediction or were emitted before, and appends the rest.  A
+batch that is repeated after a failure finds its own matches already emitted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.operators import requests as req
-from crease.sources.schemas import PREDICTION_REQUESTS
+from crease.streaming.landing import land_new_rows, read_landed
 
 OUTPUT_SCHEMA = "match_id long, first_request_id long, first_requested_at timestamp_ntz"
-STATE_SCHEMA = "first_request_id long"
 
 
-def _emit_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["request_id"].idxmin()]
-        if best is None or row["request_id"] < best["request_id"]:
-            best = row
-    if best is None:
-        return
-    state.update((int(best["request_id"]),))
-    yield pd.DataFrame({"match_id": [int(key[0])], "first_request_id": [int(best["request_id"])],
-                        "first_requested_at": [best["requested_at"]]})
-
-
-def first_requests(requests: DataFrame, fixtures: DataFrame, players: DataFrame,
-                   predictions: DataFrame) -> DataFrame:
-    """The streaming plan: one row per match needing a prediction, emitted once."""
+def first_requests(requests: DataFrame, fixtures: DataFrame, players: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The first qualifying request of each match without a stored prediction."""
     validated = req.validate_requests(requests, fixtures, players)
-    qualifying = validated.where((F.col("status") == req.OK) & (F.col("kind") == "match")).select(
-        "match_id", "request_id", "requested_at")
-    fresh = qualifying.join(predictions.select("match_id").distinct(), "match_id", "left_anti")
-    return fresh.groupBy("match_id").applyInPandasWithState(
-        _emit_once, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    qualifying = validated.where((F.col("status") == req.OK) & (F.col("kind") == "match"))
+    return (qualifying.join(predictions.select("match_id"), "match_id", "left_anti").groupBy("match_id")
+            .agg(F.min("request_id").alias("first_request_id"), F.min_by("requested_at", "request_id").alias("first_requested_at")))
 
 
-def read_requests(spark: SparkSession, table: str) -> DataFrame:
-    """The request feed as a stream; ``table`` is a Parquet file or a folder of them.
+def run_first_requests(requests: DataFrame, fixtures: DataFrame, players: DataFrame, predictions: DataFrame,
+                       folder: str) -> DataFrame:
+    """Process every request that is new in the feed, then return all rows emitted so far (this run and earlier ones).
 
-    All files available at the start form one micro-batch, so that the lowest
-    request of a match is found whatever the files' order.
+    ``folder`` keeps the stream's progress and output.  It stays right when the feed is
+    kept in one file, grows, is rewritten or delivers a request again.
     """
-    folder, _, name = table.rstrip("/").rpartition("/")
-    place = spark._jvm.org.apache.hadoop.fs.Path(table)
-    stream = spark.readStream.schema(PREDICTION_REQUESTS)
-    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
-        return stream.parquet(table)
-    return stream.option("pathGlobFilter", name).parquet(folder)  # a stream reads folders only
-
-
-def run_first_requests(spark: SparkSession, table: str, fixtures: DataFrame, players: DataFrame,
-                       predictions: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Process every request available now, then return all rows emitted so far (this run and earlier ones)."""
-    plan = first_requests(read_requests(spark, table), fixtures, players, predictions)
-    query = (plan.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
-    query.awaitTermination()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
+    spark, emitted = requests.sparkSession, f"{folder}/emitted"
+    land_new_rows(requests, "request_id", f"{folder}/landed")
+
+    def emit(batch: DataFrame, _: int) -> None:
+        found = first_requests(batch, fixtures, players, predictions)
+        try:
+            found = found.join(spark.read.schema(OUTPUT_SCHEMA).parquet(emitted).select("match_id"), "match_id", "left_anti")
+        except AnalysisException:  # the first batch of all
+            pass
+        found.write.mode("append").parquet(emitted)
+
+    (read_landed(spark, requests.schema, f"{folder}/landed").writeStream.foreachBatch(emit)
+     .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(emitted)
 
 
 def _first_requests_sql() -> str:

@@ -14,9 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.plans import catalog, modeling as M, refresh, serving, training
-from crease.plans.store import ModelStore, appended_folder, store_id
+from crease.plans.store import ModelStore, lasting_folder, store_id
 from crease.streaming import match_requests
-from tests.conftest import assert_same
+from tests.conftest import assert_same, rows_of_spark
 
 SMALL = dict(match={"maxIter": 4}, score={"maxIter": 4}, batting={"numTrees": 4}, bowling={"numTrees": 4})
 
@@ -199,43 +199,63 @@ def test_stream_matches_sql_and_survives_restart(spark, sf001):
     assert catalog.stream_match_requests(spark, sf001).count() == out.count()
 
 
-def test_stream_over_several_files(spark, sf001):
-    folder = tempfile.mkdtemp(prefix="crease-feed-")
-    requests = catalog._league(spark, sf001).prediction_requests
+def test_stream_over_several_feeds(spark, sf001, tmp_path):
     lg = catalog._league(spark, sf001)
-    sink, ckpt = os.path.join(folder, "sink"), os.path.join(folder, "ckpt")
-    feed = os.path.join(folder, "feed")
-    for i, (lo, hi) in enumerate([(0, 500), (500, 1000), (1000, 10 ** 9)]):
-        part = requests.where((F.col("request_id") > lo) & (F.col("request_id") <= hi))
-        part.coalesce(1).write.parquet(os.path.join(feed, f"batch={i}"))
-        out = match_requests.run_first_requests(spark, feed, lg.fixtures, lg.players,
-                                                lg.predictions, sink, ckpt)
-    # a retried batch file adds nothing
-    requests.where(F.col("request_id") <= 500).coalesce(1).write.parquet(os.path.join(feed, "batch=retry"))
-    out = match_requests.run_first_requests(spark, feed, lg.fixtures, lg.players, lg.predictions,
-                                            sink, ckpt)
+    parts = [lg.prediction_requests.where(f"request_id > {low} and request_id <= {high}") for low, high in (
+        (0, 500), (500, 1000), (1000, 10 ** 9), (0, 500))]  # the last delivery is a retry
+    for part in parts:
+        out = match_requests.run_first_requests(part, lg.fixtures, lg.players, lg.predictions, str(tmp_path))
     assert_same(out, sf001, match_requests.FIRST_REQUESTS_SQL)
 
 
-def test_stream_takes_the_lowest_request_of_all_files(spark, sf001, tmp_path):
-    lg = catalog._league(spark, sf001)
-    feed = str(tmp_path / "feed")
-    for low in (400, 0, 800):  # files arrive out of order
-        lg.prediction_requests.where(f"request_id > {low} and request_id <= {low} + 400").write.mode("append").parquet(feed)
-    lg.prediction_requests.where("request_id > 1200").write.mode("append").parquet(feed)
-    out = match_requests.run_first_requests(spark, feed, lg.fixtures, lg.players, lg.predictions,
-                                            str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+def copy_store(sf001, folder):
+    """The store's tables as links, so that a test can replace some."""
+    folder.mkdir()
+    for name in os.listdir(sf001):
+        (folder / name).symlink_to(os.path.join(sf001, name))
+    return str(folder)
+
+
+def replace_table(rows, root, name, tmp_path):
+    """Put ``rows`` in the place of a stored table, under the same file name."""
+    rows.coalesce(1).write.parquet(str(tmp_path / "new" / name))
+    (part,) = (tmp_path / "new" / name).glob("part-*.parquet")
+    os.replace(part, os.path.join(root, f"{name}.parquet"))
+
+
+def test_stream_reads_a_feed_that_is_replaced_by_a_longer_one(spark, sf001, tmp_path):
+    root = copy_store(sf001, tmp_path / "store")
+    requests = catalog._league(spark, sf001).prediction_requests
+    replace_table(requests.where("request_id <= 300"), root, "prediction_requests", tmp_path / "a")
+    few = catalog.stream_match_requests(spark, root).count()
+    replace_table(requests, root, "prediction_requests", tmp_path / "b")
+    out = catalog.stream_match_requests(spark, root)
+    assert 0 < few < out.count()
     assert_same(out, sf001, match_requests.FIRST_REQUESTS_SQL)
 
 
+def test_stream_goes_on_when_other_tables_are_rewritten(spark, sf001, tmp_path):
+    root = copy_store(sf001, tmp_path / "store")
+    before = rows_of_spark(catalog.stream_match_requests(spark, root))
+    replace_table(catalog._league(spark, sf001).fixtures, root, "fixtures", tmp_path / "a")
+    assert rows_of_spark(catalog.stream_match_requests(spark, root)) == before
+
+
 def test_store_follows_the_tables_contents(spark, tmp_path):
     for table in ("fixtures", "scorecards", "teams", "players", "venues", "predictions"):
         spark.range(3).coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
-    before, kept = store_id(spark, str(tmp_path)), appended_folder(spark, str(tmp_path), "predictions")
+    before, kept = store_id(spark, str(tmp_path)), lasting_folder(spark, str(tmp_path), "appended")
     assert store_id(spark, str(tmp_path)) == before
     spark.range(5).coalesce(1).write.mode("append").parquet(str(tmp_path / "fixtures.parquet"))
     assert store_id(spark, str(tmp_path)) != before
-    assert appended_folder(spark, str(tmp_path), "predictions") == kept
+    assert lasting_folder(spark, str(tmp_path), "appended") == kept
+
+
+def test_appended_rows_outlive_changes_of_the_stored_table(spark, tmp_path):
+    rows = lambda *ids: spark.createDataFrame([(i, f"row {i}") for i in ids], "prediction_id long, reasoning string")
+    serving.AppendLog(rows(1), str(tmp_path / "added")).append(rows(2, 3))
+    taken_over = serving.AppendLog(rows(1, 2, 9), str(tmp_path / "added")).current(spark)
+    assert sorted(r.prediction_id for r in taken_over.collect()) == [1, 2, 3, 9]
 
 
 def test_models_of_other_splits_are_not_loaded(spark, sf001, trained):
