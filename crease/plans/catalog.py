@@ -13,17 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import browse, estimates, history, integrity, metrics, stats
+from crease.operators import browse, drift, duplicates, estimates, history, integrity, metrics, roster, stats, streaks
 from crease.operators import features as feat
 from crease.operators import fixtures as fx
 from crease.operators import performances as perf
 from crease.operators import requests as req
-from crease.plans import evaluation, feed, modeling, refresh, seasons, serving, training
-from crease.plans.store import ModelStore, appended_folder, load_model
+from crease.plans import evaluation, factors, feed, modeling, profiles, ratings, refresh, seasons, serving, training
+from crease.plans.store import ModelStore, lasting_folder, load_model, store_id
 from crease.sources import changes as chg
 from crease.sources import sinks
 from crease.sources.tables import League
 from crease.sources.tables import scan_tables as _scan
+from crease.streaming.live_form import run_live_form
 from crease.streaming.match_requests import run_first_requests
 
 
@@ -121,6 +122,12 @@ def venue_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats.venue_stats(lg.fixtures, _performances(lg))
 
 
+def unbeaten_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's longest series of matches without defeat, and the one it is on now."""
+    lg = _league(spark, root)
+    return streaks.unbeaten_runs(lg.teams, lg.fixtures)
+
+
 # --- fixture transforms and feature tables --------------------------------------
 
 
@@ -357,6 +364,20 @@ def integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return integrity.integrity_check({t: lg.table(t) for t in integrity.CHECKED_TABLES})
 
 
+def duplicate_players(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of players whose names differ by case, accents, padding or one typing error at most."""
+    lg = _league(spark, root)
+    return duplicates.duplicate_players(lg.players, lg.scorecards)
+
+
+def clean_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecards that were typed in again under a new key; a new snapshot is written without them."""
+    lg, folder = _league(spark, root), _job_folder(spark, root, "scorecards-cleaned")
+    double = _write_table(duplicates.double_entries(lg.scorecards), folder, "double_entries")
+    _write_table(lg.scorecards.dropDuplicates(["scorecard_id"]).join(double, "scorecard_id", "left_anti"), folder, "scorecards")
+    return double
+
+
 # --- change feed ---------------------------------------------------------------------------
 
 
@@ -475,6 +496,22 @@ def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.apply_change_feed(spark, _league(spark, root), _job_folder(spark, root, "feed-applied"))
 
 
+def roster_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which team each player belonged to and when, and how many matches the player played in each stint."""
+    lg = _league(spark, root)
+    validated = chg.validate_records(lg.change_requests, lg.teams, lg.players, lg.venues).where(F.col("entity") == "player")
+    return roster.roster_history(lg.players, validated, lg.scorecards, lg.fixtures)
+
+
+def update_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every team and player statistic that the change feed moves, after writing the updated profiles."""
+    lg, folder = _league(spark, root), _job_folder(spark, root, "profiles-updated")
+    stored = profiles.stored_profiles(lg, f"{ModelStore(spark, root).base}/stored-profiles")
+    differences = feed.apply_change_feed(spark, lg, f"{folder}/feed")
+    after = feed.current_tables(lg, differences, f"{folder}/feed")
+    return profiles.update_profiles(lg, after, differences, stored, folder)
+
+
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     """Each fixture as a JSON object with names, also written as JSON-lines files."""
     lg = _league(spark, root)
@@ -563,6 +600,37 @@ def forecast_season(spark: SparkSession, root: str, now: _dt.datetime | None = N
     return seasons.forecast_season(lg.fixtures, stats.team_profile(lg.teams, perf.team_appearances(lg.fixtures)), model, now)
 
 
+def season_win_odds(spark: SparkSession, root: str, now: _dt.datetime | None = None, **params) -> DataFrame:
+    """The chance of every number of wins that each team can still end the season with."""
+    lg = _league(spark, root)
+    model = training.fit_or_load(spark, root, "match", **params).model
+    return seasons.season_win_odds(lg.fixtures, stats.team_profile(lg.teams, perf.team_appearances(lg.fixtures)), model, now)
+
+
+def prediction_factors(spark: SparkSession, root: str, **params) -> DataFrame:
+    """How much each input moved the saved match model's score for every scheduled fixture."""
+    model = training.fit_or_load(spark, root, "match", **params).model
+    return factors.prediction_factors(fixture_features(spark, root), model, _job_folder(spark, root, "explained-trees"))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the match model's serving inputs have moved from its training rows."""
+    p = Profiles(_league(spark, root))
+    trained = feat.match_features(p.league.fixtures, p.team, p.venue).where("_winner_id is not null")
+    return drift.column_drift(trained, feat.fixture_features(p.league.fixtures, p.team), drift.TEAM_STATISTICS, drift.MATCH_CONDITIONS)
+
+
+def player_ratings(spark: SparkSession, root: str, penalty: float = ratings.PENALTY) -> DataFrame:
+    """Runs per innings that each batter is worth against an average opponent at an average ground."""
+    lg = _league(spark, root)
+    return ratings.player_ratings(feat.player_match_context(_performances(lg), lg.fixtures, lg.players), penalty)
+
+
+def team_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's strength from whom it beat and lost to."""
+    return ratings.team_strength(_league(spark, root).fixtures)
+
+
 # --- serving, evaluation and refresh -------------------------------------------------------
 
 
@@ -587,7 +655,7 @@ def predict_matches(spark: SparkSession, root: str, run_time: _dt.datetime | Non
     match = training.fit_or_load(spark, root, "match", store=store, **params_by_model.get("match", {})).model
     score = training.fit_or_load(spark, root, "score", store=store, **params_by_model.get("score", {})).model
     inputs = serving.serving_inputs(spark, root)
-    log = serving.AppendLog(inputs.league.predictions, appended_folder(spark, root, "predictions"))
+    log = serving.AppendLog(inputs.league.predictions, lasting_folder(spark, root, "appended/predictions"))
     answer, new_rows = serving.predict_matches(inputs, log.current(spark), match, score, run_time or _now(), client)
     log.append(new_rows)
     return answer
@@ -600,7 +668,7 @@ def predict_players(spark: SparkSession, root: str, run_time: _dt.datetime | Non
     models = {d: training.fit_or_load(spark, root, d, store=store, **params_by_model.get(d, {})).model
               for d in ("batting", "bowling")}
     inputs = serving.serving_inputs(spark, root)
-    log = serving.AppendLog(inputs.league.player_predictions, appended_folder(spark, root, "player_predictions"))
+    log = serving.AppendLog(inputs.league.player_predictions, lasting_folder(spark, root, "appended/player_predictions"))
     answer, new_rows = serving.predict_players(inputs, log.current(spark), models, run_time or _now(), client)
     log.append(new_rows)
     return answer.select("player_prediction_id", "match_id", "player_id", "performance_type", "predicted_runs",
@@ -622,9 +690,16 @@ def refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
 def stream_match_requests(spark: SparkSession, root: str) -> DataFrame:
     """Matches needing a prediction, from the request feed read as a stream (exactly once across restarts)."""
     lg = _league(spark, root)
-    base = f"{ModelStore(spark, root).base}/streams/match_requests"
-    return run_first_requests(spark, f"{root}/prediction_requests.parquet", lg.fixtures, lg.players,
-                              lg.predictions, f"{base}/sink", f"{base}/checkpoint")
+    return run_first_requests(lg.prediction_requests, lg.fixtures, lg.players, lg.predictions,
+                              lasting_folder(spark, root, "streams/match-requests"))
+
+
+def live_team_form(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Every team's recent form after all results and corrections of the change feed, read as a stream."""
+    lg = _league(spark, root)
+    state = store_id(spark, root, ("fixtures", "teams", "venues"))
+    return run_live_form(lg.change_requests, lg.fixtures, lg.teams, lg.venues,
+                         lasting_folder(spark, root, f"streams/team-form-{state}-{n}"), n)
 
 
 def head_to_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
