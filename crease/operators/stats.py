@@ -187,11 +187,13 @@ def player_form_values(performances: DataFrame, n: int = DEFAULT_FORM_MATCHES) -
         F.avg(F.when(bowl, F.col("economy_rate"))).alias("_econ"),
         F.avg(F.when(bowl, F.col("wickets"))).alias("_wkts"),
     )
+    # least and greatest pass over NULL, so a discipline without rows has to be left out by hand
+    batted, bowled = F.col("_runs").isNotNull(), F.col("_econ").isNotNull()
     return agg.select(
         "player_id",
-        F.least(F.lit(1.0), F.col("_runs") / 50.0).alias("recent_batting_form"),
-        ((F.greatest(F.lit(0.0), 1.0 - F.col("_econ") / 12.0) + F.least(F.lit(1.0), F.col("_wkts") / 3.0))
-         / 2.0).alias("recent_bowling_form"),
+        F.when(batted, F.least(F.lit(1.0), F.col("_runs") / 50.0)).alias("recent_batting_form"),
+        F.when(bowled, (F.greatest(F.lit(0.0), 1.0 - F.col("_econ") / 12.0) + F.least(F.lit(1.0), F.col("_wkts") / 3.0))
+               / 2.0).alias("recent_bowling_form"),
     )
 
 
@@ -263,9 +265,11 @@ pranked AS (
 ),
 pform AS (
   SELECT player_id,
-         least(1.0, avg(runs) FILTER (WHERE innings_type = 'batting') / 50.0) AS recent_batting_form,
-         (greatest(0.0, 1.0 - avg(economy_rate) FILTER (WHERE innings_type = 'bowling') / 12.0)
-          + least(1.0, avg(wickets) FILTER (WHERE innings_type = 'bowling') / 3.0)) / 2.0 AS recent_bowling_form
+         CASE WHEN count(runs) > 0 THEN least(1.0, avg(runs) FILTER (WHERE innings_type = 'batting') / 50.0) END
+           AS recent_batting_form,
+         CASE WHEN count(economy_rate) > 0 THEN
+           (greatest(0.0, 1.0 - avg(economy_rate) FILTER (WHERE innings_type = 'bowling') / 12.0)
+            + least(1.0, avg(wickets) FILTER (WHERE innings_type = 'bowling') / 3.0)) / 2.0 END AS recent_bowling_form
   FROM pranked WHERE rn <= 5 GROUP BY player_id
 )"""
 
