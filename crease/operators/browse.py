@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE_SIZE = 10
+#: Keys that are counted together to find a page.
+KEY_BLOCK = 10_000
 DEFAULT_OFFSET, DEFAULT_LIMIT = 0, 100
 
 
@@ -63,11 +65,10 @@ def filter_player_predictions(player_predictions: DataFrame, player_id: int | No
 
 def slice_rows(rows: DataFrame, key: str = "match_id", offset: int = DEFAULT_OFFSET,
                limit: int = DEFAULT_LIMIT, page: int | None = None) -> DataFrame:
-    """One page of rows in key order with its 1-based position and the total count.
+    """One page of rows in the order of their numeric key with its 1-based position and the total count.
 
-    The page is ``orderBy(key).offset(k).limit(n)``, which Spark plans as a
-    distributed top-k, or for very deep pages as a distributed sort; the total
-    is a scalar subquery over the filtered rows.
+    Rows are counted by blocks of keys.  Only the blocks that the page lies in are
+    sorted, so a page far behind costs no more than the first one.
     """
     if page is not None:
         if page < 1:
@@ -76,10 +77,14 @@ def slice_rows(rows: DataFrame, key: str = "match_id", offset: int = DEFAULT_OFF
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
     total = rows.select(F.count(F.lit(1))).scalar()
-    taken = rows.orderBy(key).offset(offset).limit(limit)
-    # the window runs over at most `limit` rows: the page itself
-    position = F.lit(offset) + F.row_number().over(Window.orderBy(key))
-    return taken.withColumn("position", position.cast("long")).withColumn("total_count", total)
+    block = F.floor(F.col(key) / KEY_BLOCK)
+    counts = rows.groupBy(block.alias("_block")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = counts.withColumn("_before", F.sum("_rows").over(Window.orderBy("_block")) - F.col("_rows"))  # a row for each block
+    wanted = before.where((F.col("_before") < offset + limit) & (F.col("_before") + F.col("_rows") > offset)).drop("_rows")
+    position = F.col("_before") + F.row_number().over(Window.partitionBy("_block").orderBy(key))
+    return (rows.withColumn("_block", block).join(wanted, "_block").withColumn("position", position.cast("long"))
+            .where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+            .drop("_block", "_before").withColumn("total_count", total))
 
 
 # ---------------------------------------------------------------------------

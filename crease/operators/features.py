@@ -111,8 +111,7 @@ def score_rows_features(innings: DataFrame, team_profile: DataFrame, venue_stats
 
 def score_features(fixtures: DataFrame, team_profile: DataFrame, venue_stats: DataFrame) -> DataFrame:
     """Training rows of the innings-total model, one per innings of a played match."""
-    innings = perf.innings_rows(fixtures).join(
-        fixtures.select("match_id", "is_day_night", "pitch_type"), "match_id")
+    innings = perf.innings_rows(fixtures, ("is_day_night", "pitch_type"))
     return score_rows_features(innings, team_profile, venue_stats).select(
         "match_id", "batting_team_id", "bowling_team_id", "venue_id", "batting_team_avg_score",
         "batting_team_recent_form", "bowling_team_avg_economy", "bowling_team_recent_form",

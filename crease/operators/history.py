@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import performances as perf
 from crease.operators.features import VENUE_SCORE_DEFAULT, VENUE_WICKETS_DEFAULT
+from crease.operators.running import running_totals
 from crease.operators.stats import DEFAULT_FORM_MATCHES
 
 TEAM_STATS = ("win_rate", "home_advantage", "recent_form", "batting_avg", "bowling_avg", "history")
@@ -59,11 +60,13 @@ def venue_history(fixtures: DataFrame, performances: DataFrame) -> DataFrame:
                 .groupBy("venue_id", "match_date").agg(
                     F.count(F.lit(1)).alias("n"), F.sum("team1_score").alias("score"),
                     F.sum("wickets").alias("wickets"), F.count("wickets").alias("wickets_n")))
-    before = _earlier("venue_id")
-    total = lambda column: F.sum(column).over(before)
-    return instants.select("venue_id", "match_date", total("n").alias("earlier"),
-                           F.try_divide(total("score"), total("n")).alias("avg_score"),
-                           F.try_divide(total("wickets"), 2 * total("wickets_n")).alias("avg_wickets"))
+    # there are few venues, so that each one's history is long
+    sums = {f"upto_{c}": F.coalesce(F.col(c), F.lit(0)) for c in ("n", "score", "wickets", "wickets_n")}
+    counted = running_totals(instants, ["venue_id"], F.date_trunc("month", "match_date"), ["match_date"], sums)
+    total = lambda column: F.col(f"upto_{column}") - F.coalesce(F.col(column), F.lit(0))
+    return counted.select("venue_id", "match_date", F.nullif(total("n"), F.lit(0)).alias("earlier"),
+                          F.try_divide(total("score"), total("n")).alias("avg_score"),
+                          F.try_divide(total("wickets"), 2 * total("wickets_n")).alias("avg_wickets"))
 
 
 def asof_match_features(fixtures: DataFrame, teams: DataFrame, performances: DataFrame) -> DataFrame:

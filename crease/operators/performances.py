@@ -175,8 +175,11 @@ def first_batting_side() -> Column:
              .otherwise(t1))
 
 
-def innings_rows(fixtures: DataFrame) -> DataFrame:
-    """Two innings per played match; ``final_score`` is the batting side's own score."""
+def innings_rows(fixtures: DataFrame, conditions: tuple[str, ...] = ()) -> DataFrame:
+    """Two innings per played match; ``final_score`` is the batting side's own score.
+
+    ``conditions`` names further columns of the fixtures to add.
+    """
     played = played_fixtures(fixtures).withColumn("_first", first_batting_side())
     t1, t2 = F.col("team1_id"), F.col("team2_id")
     second = F.when(F.col("_first") == t1, t2).otherwise(t1)
@@ -189,10 +192,10 @@ def innings_rows(fixtures: DataFrame) -> DataFrame:
                         F.lit(first).alias("is_first_innings"), score_of(bat).alias("final_score"))
 
     return played.select(
-        "match_id", "venue_id", "match_date",
+        "match_id", "venue_id", "match_date", *conditions,
         F.inline(F.array(inning(F.col("_first"), second, True), inning(second, F.col("_first"), False))),
     ).select("match_id", "batting_team_id", "bowling_team_id", "is_first_innings", "final_score",
-             "venue_id", "match_date")
+             "venue_id", "match_date", *conditions)
 
 
 INNINGS_ROWS_SQL = f"""

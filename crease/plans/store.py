@@ -75,6 +75,16 @@ class ModelStore:
         entry.coalesce(1).write.mode("append").json(self.registry)
         return path
 
+    def save_holdout(self, path: str, metrics: DataFrame) -> DataFrame:
+        """Keep a saved model's holdout metrics beside it; returns them as kept."""
+        metrics.coalesce(1).write.parquet(f"{path}/holdout")
+        return self.spark.read.parquet(f"{path}/holdout")
+
+    def holdout(self, spec: ModelSpec, split_seed: int = DEFAULT_SEED) -> DataFrame | None:
+        """(model, metric, value, train_rows, test_rows) of the latest saved model of these settings; None if there is none."""
+        path = self.find(spec, split_seed)
+        return None if path is None else self.spark.read.parquet(f"{path}/holdout")
+
     def _entries(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_REGISTRY_SCHEMA).json(self.registry)

@@ -8,7 +8,6 @@ released afterwards.
 
 from __future__ import annotations
 
-import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,8 +25,6 @@ from crease.plans import modeling as M
 from crease.plans.store import ModelStore
 from crease.sources.tables import League
 
-log = logging.getLogger("crease.training")
-
 
 @dataclass
 class Profiles:
@@ -105,13 +102,9 @@ def holdout_metrics(fitted: Fitted) -> DataFrame:
         F.lit(fitted.model.test_rows).cast("long").alias("test_rows"))
 
 
-def report(fitted: Fitted) -> DataFrame:
-    """Compute and log the holdout metrics of a fit; returns them as a DataFrame."""
-    m = holdout_metrics(fitted).cache()
-    for r in m.collect():
-        log.info("%s holdout %s = %.6f (train %d, test %d)", r.model, r.metric, r.value if r.value is not None
-                 else float("nan"), r.train_rows, r.test_rows)
-    return m
+def save_fitted(store: ModelStore, fitted: Fitted) -> DataFrame:
+    """Save a model together with its holdout metrics, and return them."""
+    return store.save_holdout(store.save(fitted.model), holdout_metrics(fitted))
 
 
 def spec_with(name: str, **params) -> M.ModelSpec:
@@ -137,15 +130,16 @@ def fit_or_load(spark: SparkSession, root: str, name: str, store: ModelStore | N
         train = flagged.where(~F.col("_is_test")).drop("_is_test")
         return Fitted(saved, M.Split(train, test, saved.train_rows, saved.test_rows))
     fitted = fit_model(spec, rows, seed)
-    store.save(fitted.model)
+    save_fitted(store, fitted)
     return fitted
 
 
 def train_all_models(spark: SparkSession, root: str, store: ModelStore | None = None,
-                     seed: int = M.DEFAULT_SEED, **params_by_model) -> tuple[DataFrame, dict[str, Fitted]]:
+                     seed: int = M.DEFAULT_SEED, league: League | None = None,
+                     **params_by_model) -> tuple[DataFrame, dict[str, Fitted]]:
     """Profiles, training sets, four fitted and saved models, and their holdout metrics."""
     store = store or ModelStore(spark, root)
-    lg = League(spark, root)
+    lg = league or League(spark, root)
     profiles = persist_profiles(spark, compute_profiles(lg), store.profiles_folder())
     sets = training_sets(lg, profiles)
 
@@ -156,9 +150,7 @@ def train_all_models(spark: SparkSession, root: str, store: ModelStore | None =
     # boosters run many short jobs and leave most cores idle, so the fits overlap
     with ThreadPoolExecutor(len(sets)) as pool:
         fitted = dict(zip(sets, pool.map(fit_one, sets)))
-    for f in fitted.values():
-        store.save(f.model)
-    return reduce(DataFrame.unionByName, [report(f) for f in fitted.values()]), fitted
+    return reduce(DataFrame.unionByName, [save_fitted(store, f) for f in fitted.values()]), fitted
 
 
 # ---------------------------------------------------------------------------

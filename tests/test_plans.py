@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from crease.operators import features
 from crease.plans import catalog
 
 DATA_JOBS = [
@@ -68,3 +69,23 @@ def test_feature_jobs_shuffle_scorecards_once(spark, sf001):
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     assert "== Final Plan ==" in final and "ReusedExchange" in final
+
+
+def test_score_features_join_no_match_to_itself(spark, sf001):
+    lg = catalog._league(spark, sf001)
+    profile = spark.createDataFrame([], "team_id long, avg_score double, avg_economy double, recent_form double")
+    venues = spark.createDataFrame([], "venue_id long, avg_score double")
+    plan = plan_of(features.score_features(lg.fixtures, profile, venues))
+    assert not [line for line in plan.splitlines() if line.startswith("Left keys") and "match_id" in line]
+
+
+def test_deep_pages_sort_only_their_own_blocks(spark, sf001):
+    plan = plan_of(catalog.slice_rows(spark, sf001, offset=2000, limit=10))
+    assert "TakeOrderedAndProject" not in plan and "GlobalLimit" not in plan
+
+
+def test_a_delete_rewrites_only_tables_that_change(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(catalog, "_job_folder", lambda *_: str(tmp_path / "run"))
+    removed = {r.table_name for r in catalog.cascade_delete(spark, sf001).collect()}
+    written = {p.name.removesuffix(".parquet") for p in (tmp_path / "run").iterdir()}
+    assert written == removed | ({"teams"} if "venues" in removed else set())
