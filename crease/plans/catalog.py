@@ -479,15 +479,19 @@ def update_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Rows removed by delete changes, transitively; new snapshots of every table are written without them."""
+    """Rows removed by delete changes, transitively; new snapshots of the tables that change are written without them."""
     lg = _league(spark, root)
     tables = {t: lg.table(t) for t in chg.ENTITY_TABLES.values()} | {
         "predictions": lg.predictions, "player_predictions": lg.player_predictions}
     folder = _job_folder(spark, root, "after-delete")
-    # the removed keys are few; materialise them once for the result and all seven snapshots
+    # the removed keys are few; materialise them once for the result and all snapshots
     removed = chg.cascade_delete(lg.change_requests, tables).checkpoint()
-    for name, df in chg.after_delete(lg.change_requests, tables, chg.removed_by_table(removed)).items():
-        df.write.parquet(f"{folder}/{name}.parquet")
+    changed = {r.table_name for r in removed.select("table_name").distinct().collect()}
+    if "venues" in changed:
+        changed.add("teams")  # their home venue may be gone
+    after = chg.after_delete(lg.change_requests, tables, chg.removed_by_table(removed))
+    for name in sorted(changed):
+        after[name].write.parquet(f"{folder}/{name}.parquet")
     return removed
 
 
@@ -508,8 +512,7 @@ def update_profiles(spark: SparkSession, root: str) -> DataFrame:
     lg, folder = _league(spark, root), _job_folder(spark, root, "profiles-updated")
     stored = profiles.stored_profiles(lg, f"{ModelStore(spark, root).base}/stored-profiles")
     differences = feed.apply_change_feed(spark, lg, f"{folder}/feed")
-    after = feed.current_tables(lg, differences, f"{folder}/feed")
-    return profiles.update_profiles(lg, after, differences, stored, folder)
+    return profiles.update_profiles(lg, feed.after_feed(lg, differences, f"{folder}/feed"), differences, stored, folder)
 
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
@@ -536,18 +539,16 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _test_scores(spark: SparkSession, root: str, name: str, columns: list[str], **params) -> DataFrame:
-    fitted = training.fit_or_load(spark, root, name, **params)
-    training.report(fitted)
-    return fitted.test_scores().select(*columns)
+    return training.fit_or_load(spark, root, name, **params).test_scores().select(*columns)
 
 
 def train_match_model(spark: SparkSession, root: str, **params) -> DataFrame:
-    """Test matches with label, team1-win probability and predicted class; logs holdout accuracy."""
+    """Test matches with label, team1-win probability and predicted class; the holdout accuracy is saved with the model."""
     return _test_scores(spark, root, "match", ["match_id", "label", "probability", "prediction"], **params)
 
 
 def train_score_model(spark: SparkSession, root: str, **params) -> DataFrame:
-    """Test innings with final score and raw estimate; logs holdout MAE, RMSE and R-squared."""
+    """Test innings with final score and raw estimate; holdout MAE, RMSE and R-squared are saved with the model."""
     return _test_scores(spark, root, "score", ["match_id", "batting_team_id", "final_score", "prediction"],
                         **params)
 
@@ -687,6 +688,12 @@ def refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["teams"])
 
 
+def refresh_league(spark: SparkSession, root: str, run_time: _dt.datetime | None = None, client=None, **params_by_model) -> DataFrame:
+    """A prediction for every unplayed match, after the change feed, refreshed statistics and newly fitted models."""
+    return refresh.refresh_league(_league(spark, root), _job_folder(spark, root, "league-refreshed"), run_time or _now(), client,
+                                  **params_by_model)
+
+
 def stream_match_requests(spark: SparkSession, root: str) -> DataFrame:
     """Matches needing a prediction, from the request feed read as a stream (exactly once across restarts)."""
     lg = _league(spark, root)

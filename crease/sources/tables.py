@@ -9,7 +9,7 @@ themselves.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +44,23 @@ def scan_tables(spark: SparkSession, root: str, name: str = "fixtures") -> DataF
 
 @dataclass(frozen=True)
 class League:
-    """Lazy handles on every table of one league store."""
+    """Lazy handles on every table of one league store.
+
+    ``newer`` names the folders of tables that a job has written anew.
+    """
 
     spark: SparkSession
     root: str
+    newer: dict[str, str] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.newer.get(name, self.root), name)
+
+    def with_newer(self, folder: str, *names: str) -> League:
+        """The same store, but for tables that are read from ``folder`` from now on."""
+        return replace(self, newer=self.newer | dict.fromkeys(names, folder))

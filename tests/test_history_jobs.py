@@ -156,16 +156,16 @@ def test_updated_profiles_equal_profiles_from_scratch(spark, sf001):
     lg = catalog._league(spark, sf001)
     base = catalog.ModelStore(spark, sf001).base
     folder = f"{base}/profiles-updated/{sorted(os.listdir(f'{base}/profiles-updated'))[-1]}"
-    changes = catalog.feed.current_tables(lg, spark.read.parquet(f"{folder}/feed/differences"), f"{folder}/feed")
+    after = catalog.feed.after_feed(lg, spark.read.parquet(f"{folder}/feed/differences"), f"{folder}/feed")
     old = {"team": catalog.team_profile(spark, sf001), "player": catalog.player_profile(spark, sf001)}
-    new = {"team": catalog.stats.team_profile(changes["teams"], catalog.perf.team_appearances(changes["fixtures"])),
-           "player": catalog.stats.player_profile(changes["players"], catalog.perf.union_disciplines(changes["scorecards"], changes["fixtures"]))}
+    new = {"team": catalog.stats.team_profile(after.teams, catalog.perf.team_appearances(after.fixtures)),
+           "player": catalog.stats.player_profile(after.players, catalog.perf.union_disciplines(after.scorecards, after.fixtures))}
     want = {}
     for entity in old:
-        before, after = ({r[0]: r.asDict() for r in rows[entity].collect()} for rows in (old, new))
-        for key in before.keys() | after.keys():
+        past, present = ({r[0]: r.asDict() for r in rows[entity].collect()} for rows in (old, new))
+        for key in past.keys() | present.keys():
             for name in old[entity].columns[1:]:
-                a, b = before.get(key, {}).get(name), after.get(key, {}).get(name)
+                a, b = past.get(key, {}).get(name), present.get(key, {}).get(name)
                 if (a is None) != (b is None) or a is not None and abs(a - b) > 1e-9:
                     want[entity, key, name] = (a, b)
         assert rows_of_spark(spark.read.parquet(f"{folder}/{entity}_profile")) == rows_of_spark(new[entity])

@@ -47,6 +47,16 @@ def test_match_scores_alone_equal_batch(spark, sf001, trained):
     assert {r.match_id: r.probability for r in rows}[alone.match_id] == alone.probability
 
 
+def test_holdout_figures_are_saved_with_the_model(spark, sf001, trained):
+    catalog.train_match_model(spark, sf001, maxIter=3)
+    (saved,) = ModelStore(spark, sf001).holdout(training.spec_with("match", maxIter=3)).collect()
+    rows = catalog.train_match_model(spark, sf001, maxIter=3).collect()
+    assert saved.metric == "accuracy" and saved.value == pytest.approx(sum(r.label == r.prediction for r in rows) / len(rows))
+    assert saved.test_rows == len(rows)
+    kept = ModelStore(spark, sf001).holdout(training.spec_with("batting", numTrees=4)).collect()
+    assert {r.metric: r.value for r in kept} == {k: trained["batting", k].value for k in ("mae", "rmse", "r2")}
+
+
 def test_player_models_record_discipline_and_stay_in_range(spark, sf001, trained):
     bat = catalog.train_batting_model(spark, sf001, numTrees=4).collect()
     assert bat and min(r.prediction for r in bat) >= 0
@@ -281,3 +291,24 @@ def test_tuning_saves_the_forest_it_reports(spark, sf001):
     spec = M.MATCH_FOREST.with_params(numTrees=2, maxDepth=depth, minInstancesPerNode=1)
     saved = ModelStore(spark, sf001).load(spec).pipeline.stages[-1]
     assert saved.getNumTrees == 2 and saved.getOrDefault("maxDepth") == depth
+
+
+def test_a_refreshed_league_predicts_every_unplayed_match(spark, sf001):
+    lg = catalog._league(spark, sf001)
+    rows = {r.match_id: r for r in catalog.refresh_league(spark, sf001, **SMALL).collect()}
+    base = f"{ModelStore(spark, sf001).base}/league-refreshed"
+    folder = f"{base}/{sorted(os.listdir(base))[-1]}"
+    after = catalog.feed.after_feed(lg, spark.read.parquet(f"{folder}/feed/differences"), f"{folder}/feed")
+    left = after.fixtures.where("(team1_score is null or team2_score is null) and team1_id <> team2_id").collect()
+    assert set(rows) == {r.match_id for r in left}
+    stored = {r.match_id for r in after.predictions.collect()}
+    for f in left:
+        r = rows[f.match_id]
+        assert (r.match_date, r.team1_id, r.team2_id, r.reused) == (f.match_date, f.team1_id, f.team2_id, f.match_id in stored)
+        if not r.reused:
+            assert r.team1_win_probability + r.team2_win_probability == pytest.approx(1)
+            assert r.predicted_winner_id in (f.team1_id, f.team2_id)
+            assert r.confidence == max(r.team1_win_probability, r.team2_win_probability)
+    added = spark.read.parquet(f"{folder}/predictions-added")
+    assert added.count() == sum(not r.reused for r in rows.values()) and added.where("reasoning is null").count() == 0
+    assert ModelStore(spark, sf001, f"{folder}/models").holdout(training.spec_with("score", maxIter=4)) is not None
