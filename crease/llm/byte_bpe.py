@@ -27,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 ROWS = 200
+#: The splitting expression may run out of stack on more white space than this in a row.
+LONG_SPACE = 10_000
 #: A boundary this close to a chunk's end may depend on characters beyond it.
 _UNSURE = 4
 
@@ -45,6 +47,20 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, ROWS)
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """A text's ids.  Very long runs of white space are split by hand, as the pattern would.
+
+    Such a run is one pre-token, but for its last character if a word follows.
+    """
+    parts, at = [], 0
+    for run in regex.finditer(rf"\p{{White_Space}}{{{LONG_SPACE},}}", text) if len(text) >= LONG_SPACE else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                  np.array(encoding._encode_single_piece(text[run.start():end]), dtype=np.uint32)]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())]).astype("<u4")
+
+
 def read_ranks(path: str) -> bytes:
     """A rank file as it is: base64 of a token, a blank and its id on each line."""
     with open(path, "rb") as file:
@@ -109,8 +125,7 @@ def encode(docs: DataFrame, ranks: bytes, chunk: int = CHUNK, overlap: int = OVE
     def encoded(batches):
         encoding = _encoding(shared.value)
         for batch in _small(batches):
-            ids = [encoding.encode_to_numpy(t or "", disallowed_special=()).astype("<u4").tobytes()
-                   for t in batch.column("text").to_pylist()]
+            ids = [encode_text(encoding, t or "").tobytes() for t in batch.column("text").to_pylist()]
             keep = [i for i, name in enumerate(batch.schema.names) if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), pa.array(ids, pa.binary())],
                                              [*(batch.schema.names[i] for i in keep), "ids"])

@@ -32,6 +32,21 @@ def test_pieces_encode_like_the_whole_text(make_docs, ranks, chunk, overlap):
         assert bytes(r["decoded"]) == text.encode()
 
 
+def test_endless_white_space_is_encoded_beside_other_texts(make_docs, ranks):
+    texts = [" " * 5_000_000, "\n" * 5_000_000, "one " + " \n" * 1_000_000 + "word", "\t" * 1_000_000 + "2 two", "plain  text"]
+    for r in byte_bpe.decode(byte_bpe.encode(make_docs(texts), ranks), ranks).collect():
+        assert bytes(r["decoded"]) == texts[r["doc_id"]].encode()
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\u2003", " \t\r\n"])
+@pytest.mark.parametrize("end", ["", "word", "12", "!?", "'s", "\x1c"])
+def test_white_space_split_by_hand_gives_the_same_ids(ranks, monkeypatch, space, end):
+    encoding = byte_bpe._encoding(ranks)
+    text = "It's " + space * 40 + end + space * 23 + "x" + space * 30
+    monkeypatch.setattr(byte_bpe, "LONG_SPACE", 20)
+    assert byte_bpe.encode_text(encoding, text).tolist() == encoding.encode_ordinary(text)
+
+
 def test_long_texts_are_cut_where_neighbours_agree(make_docs, spark):
     texts = make_docs(["word " * 300, "x" * 900]).selectExpr("doc_id text_key", "text")
     cuts = {r["text_key"]: r["cuts"] for r in byte_bpe.cut_points(texts, 100, 40).collect()}
