@@ -1,9 +1,9 @@
 """Mix sources to target weights by fitting each source's budget of words exactly, where its documents allow.
 
 Documents of a source are counted by exact length.  Every length first gives
-its proportional share of documents, rounded so that errors don't add up; a
-bounded knapsack over the lengths' remaining documents then fills the rest of the
-budget.  Which documents of a length are taken follows a seeded hash.
+its proportional share of documents, rounded so that errors don't add up, but for
+a margin; a bounded knapsack over the lengths' remaining documents then fills the
+rest of the budget.  The margin is widened until the budget is met.  Which documents of a length are taken follows a seeded hash.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ WEIGHTS = (3, 1, 2)
 PERCENT = 150
 MOST_COPIES = 2
 SEED = 17
+#: The margin left to the knapsack at first, and at most, in words.
+MARGIN, WIDEST = 256, 1 << 17
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, percent: int = PERCENT,
@@ -50,27 +52,25 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, percent: int =
                     .otherwise(F.col("final") * F.col("weight")).alias("target")))
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come as near to ``budget`` as found.
-
-    ``lengths`` are different and positive, ``counts`` how many documents have
-    each.  Never takes more than there are, nor more words than the budget.
-    """
+def proportional(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """Documents of each length in proportion to its words, the longest first, ``budget`` words at most."""
     total = int(lengths @ counts)
-    if budget >= total:
-        return counts.copy()
     taken, want, have = np.zeros(len(lengths), dtype=np.int64), 0, 0
-    order = np.argsort(-lengths)
-    for i in order:
+    for i in np.argsort(-lengths):
         want += int(lengths[i]) * int(counts[i]) * budget
         taken[i] = min(int(counts[i]), max(0, (want // total - have) // int(lengths[i])))
         have += int(taken[i]) * int(lengths[i])
-    rest = budget - have
+    return taken
+
+
+def fill(lengths: np.ndarray, counts: np.ndarray, rest: int) -> np.ndarray:
+    """Documents of each length whose words come as near to ``rest`` as any choice does, but not above it."""
+    taken = np.zeros(len(lengths), dtype=np.int64)
     via = np.full(rest + 1, -1, dtype=np.int64)
     reached = np.zeros(rest + 1, dtype=bool)
     reached[0], bundles = True, []
-    for i in order[::-1]:
-        left, size = min(int(counts[i] - taken[i]), rest // int(lengths[i])), 1
+    for i in np.argsort(lengths):
+        left, size = min(int(counts[i]), rest // int(lengths[i])), 1
         while left > 0 and not reached[rest]:
             size = min(size, left)
             step = size * int(lengths[i])
@@ -89,6 +89,38 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
+def widen(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """The proportional choice but for a margin, which is filled and widened until the budget is met."""
+    best, margin = None, 0
+    while True:
+        taken = proportional(lengths, counts, max(0, budget - margin))
+        taken += fill(lengths, counts - taken, budget - int(lengths @ taken))
+        if best is None or lengths @ taken > lengths @ best:
+            best = taken
+        if lengths @ best == budget or margin >= min(budget, WIDEST):
+            return best
+        margin = max(MARGIN, margin * 8)
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words come as near to ``budget`` as possible.
+
+    ``lengths`` are different and positive, ``counts`` how many documents have
+    each.  Never takes more than there are, nor more words than the budget.  Up to
+    a budget of ``WIDEST`` words no choice comes nearer; beyond it, none that
+    differs from the proportional one by that much only.
+    """
+    total = int(lengths @ counts)
+    if budget >= total:
+        return counts.copy()
+    taken = widen(lengths, counts, budget)
+    if lengths @ taken < budget:  # where most is taken, it is easier to find what to leave out
+        rest = counts - widen(lengths, counts, total - budget)
+        if lengths @ rest == budget:
+            return rest
+    return taken
+
+
 def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
     """Whole copies and further documents for each length of one source."""
     lengths = lengths.sort_values("size")

@@ -29,17 +29,30 @@ def test_targets_fill_sources_by_weight(spark, sizes):
     assert got == pytest.approx(water_fill(sizes))
 
 
-def test_budgets_are_met_exactly_where_a_subset_sums_to_them():
+def test_no_choice_of_documents_comes_nearer_to_a_budget():
     rng = np.random.default_rng(1)
-    for _ in range(200):
+    for _ in range(400):
         lengths = rng.choice(np.arange(1, 60), rng.integers(1, 12), replace=False)
         counts = rng.integers(1, 9, len(lengths))
         budget = int(rng.integers(0, lengths @ counts + 5))
+        sums = {0}
+        for length, count in zip(lengths.tolist(), counts.tolist()):
+            sums = {s + k * length for s in sums for k in range(count + 1)}
         taken = mixing.fit_budget(lengths, counts, budget)
-        assert (0 <= taken).all() and (taken <= counts).all() and lengths @ taken <= budget
-        if lengths.min() == 1 and counts[lengths.argmin()] >= 9:
-            assert lengths @ taken == min(budget, lengths @ counts)
-    assert mixing.fit_budget(np.array([7, 5, 3]), np.array([2, 2, 2]), 13).sum() > 0
+        assert (0 <= taken).all() and (taken <= counts).all()
+        assert lengths @ taken == max(s for s in sums if s <= budget)
+
+
+def test_large_budgets_are_met_and_stay_in_proportion():
+    rng = np.random.default_rng(2)
+    lengths = np.unique(rng.integers(20, 20_000, 3000))
+    counts = rng.integers(1, 50, len(lengths))
+    total = int(lengths @ counts)
+    for budget in (total // 3, total // 2 + 1, total - 12_345):
+        taken = mixing.fit_budget(lengths, counts, budget)
+        assert (taken <= counts).all() and lengths @ taken == budget
+        for part in np.array_split(np.arange(len(lengths)), 10):
+            assert lengths[part] @ taken[part] == pytest.approx(lengths[part] @ counts[part] * budget / total, rel=0.05)
 
 
 def test_mix_meets_targets_and_reruns_agree(spark):
