@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crease.operators.running import running_totals
 from crease.session import checkpoint_root
 from crease.sources.sinks import assign_keys
 
@@ -44,11 +45,20 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(column: str, kind: T.DataType) -> Column:
-    """The column as a number that sorts alike: of a string, its first six bytes."""
-    if isinstance(kind, T.StringType):
-        first = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(first, 16, 10).cast("double"), F.lit(-1.0))
+def string_bounds(rows: DataFrame, column: str, cells: int) -> list[str]:
+    """Values that cut the rows, in order of a string column, into ``cells`` parts of about equal size."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    upto = running_totals(counts, [], F.substring(F.col(column), 1, 2), [column], {"upto": F.col("n")})
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    bounds = upto.agg(*[F.min(F.when(F.col("upto") * cells >= total * i, F.col(column))) for i in range(1, cells)]).first()
+    return sorted({b for b in bounds if b is not None}, key=str.encode)
+
+
+def _number(rows: DataFrame, column: str, cells: int) -> Column:
+    """The column as a number that sorts alike: of a string, in which of ``cells`` parts of the rows it lies."""
+    if isinstance(rows.schema[column].dataType, T.StringType):
+        below = [(F.col(column) > F.lit(b)).cast("double") for b in string_bounds(rows, column, cells)]
+        return F.coalesce(sum(below, F.when(F.col(column).isNotNull(), F.lit(0.0))), F.lit(-1.0))
     return F.coalesce(F.col(column).cast("double"), F.lit(-1.0))
 
 
@@ -58,9 +68,8 @@ def with_curve(rows: DataFrame, dimensions: tuple[str, ...], bits: int = BITS) -
     NULL sorts before all values.  The cells' bounds are quantiles over all
     rows; a value that is very frequent fills a cell of its own.
     """
-    kinds = {f.name: f.dataType for f in rows.schema}
     shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    numbers = [_number(d, kinds[d]) for d in dimensions]
+    numbers = [_number(rows, d, 2 ** bits) for d in dimensions]
     bounds = rows.agg(*[F.percentile_approx(n, shares, 10000).alias(f"d{i}") for i, n in enumerate(numbers)]).first()
 
     @F.pandas_udf("long")

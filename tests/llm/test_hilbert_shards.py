@@ -33,6 +33,15 @@ def test_files_are_narrow_in_several_dimensions(spark, tmp_path):
     assert len(rows) >= 12 and np.mean([r["a"] for r in rows]) < 32 and np.mean([r["b"] for r in rows]) < 32
 
 
+def test_strings_with_a_common_start_get_cells_of_their_own(spark):
+    docs = spark.range(1600).selectExpr("id", "if(id % 2 = 0, null, concat('https://host', lpad(id % 16, 2, '0'), '.example')) source")
+    rows = shards.with_curve(docs, ("source",)).select("source", "curve").distinct().collect()
+    cells = {r["source"]: r["curve"] for r in rows}
+    assert len(rows) == 9 and len(set(cells.values())) == 9
+    named = sorted(s for s in cells if s)
+    assert [cells[s] for s in named] == sorted(cells[s] for s in named) and cells[None] < cells[named[0]]
+
+
 def test_few_or_no_rows(spark):
     few = spark.range(3).selectExpr("id doc_id", "id size", "'x' lang", "'y' source")
     assert sorted(r["slot"] for r in shards.assign_shards(few, "doc_id", shards.DIMENSIONS).collect()) == [0, 0, 0]
