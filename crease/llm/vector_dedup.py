@@ -25,14 +25,15 @@ BLOCK = 140
 APART = 0.6
 
 
-def _unit(lists: pa.ListArray) -> np.ndarray:
-    """Vectors of length 1, in double precision."""
-    rows = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+def _unit(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors of length 1, in double precision; those with fewer than ``width`` components end in zeros."""
+    rows = np.zeros((len(lists), width))
+    rows[np.arange(width) < lists.value_lengths().to_numpy(zero_copy_only=False)[:, None]] = lists.flatten().to_numpy()
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
+def choose_pivots(vectors: DataFrame, count: int, width: int) -> np.ndarray:
     """A bounded sample as reference points: the vectors whose hashed ids are smallest, without near ones.
 
     Two pivots close together would compete for the same neighbours, whose
@@ -42,7 +43,7 @@ def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).select("embedding").toArrow()
     if not len(rows):
         return np.zeros((0, 0))
-    sample = _unit(rows.column(0).combine_chunks())
+    sample = _unit(rows.column(0).combine_chunks(), width)
     pivots, n = np.zeros_like(sample), 0
     for row in sample:
         if (pivots[:n] @ row < APART).all():
@@ -54,8 +55,8 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """(vec_id, n_links, component_id, kept) of each vector.
 
     Vectors link if their cosine, in double precision, is at least
-    ``similarity``.  Those that are NULL, zero, of another length than most, or
-    hold NULL or non-finite components link with nothing.  Repeated rows count
+    ``similarity``.  Vectors with different numbers of components never do.  Those
+    that are NULL, zero, or hold NULL or non-finite components link with nothing.  Repeated rows count
     as one vector.  Different ids with equal vectors link with each other; they are
     counted, not compared.  Every link found is right; of pairs that are only
     just similar enough, up to 4 % share too few pivots and are missed.
@@ -63,15 +64,14 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rows = vectors.select("vec_id", "embedding").distinct()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)))
-    length = usable.agg(F.mode(F.size("embedding"), True)).first()[0]
-    usable = usable.where(F.size("embedding") == F.lit(length))
+    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
     alike = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    shared = vectors.sparkSession.sparkContext.broadcast(choose_pivots(alike, alike.count()))
+    shared = vectors.sparkSession.sparkContext.broadcast(choose_pivots(alike, alike.count(), width))
 
     def described(batches):
         for batch in batches:
             if batch.num_rows:
-                near = _unit(batch.column("embedding")) @ shared.value.T
+                near = _unit(batch.column("embedding"), width) @ shared.value.T
                 nearest = np.argsort(-near, axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
                 cuts = np.arange(len(near) + 1, dtype=np.int32) * nearest.shape[1]
                 yield pa.RecordBatch.from_arrays(
@@ -80,7 +80,8 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     def compared(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        unit = _unit(group.column("embedding").chunk(0))
+        unit = _unit(group.column("embedding").chunk(0), width)
+        sizes = group.column("embedding").chunk(0).value_lengths().to_numpy(zero_copy_only=False)
         pivots = group.column("pivots").chunk(0).flatten().to_numpy().reshape(len(unit), -1)
         copies, ids, block = (group.column(c).to_numpy() for c in ("copies", "vec_id", "block"))
         here, first, second = (group.column(c)[0].as_py() for c in ("pivot", "first", "second"))
@@ -88,7 +89,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
         near = np.zeros((len(unit), len(names)), dtype=np.float32)
         near[np.arange(len(unit))[:, None], at.reshape(pivots.shape)] = 1
         earlier = near[:, names < here]
-        linked = comparable(block, first, second) & (near @ near.T >= min(SHARED, pivots.shape[1])) \
+        linked = comparable(block, first, second) & (sizes[:, None] == sizes) & (near @ near.T >= min(SHARED, pivots.shape[1])) \
             & (earlier @ earlier.T == 0) & (unit @ unit.T >= similarity)
         some = np.flatnonzero(linked.any(axis=1))
         return pa.table({"vec_id": ids[some], "links": (linked @ copies)[some], "lowest": ids[lowest_linked(linked)[some]]})

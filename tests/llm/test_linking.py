@@ -146,3 +146,12 @@ def test_vectors_match_brute_force(spark):
     assert all((r["component_id"] == i) == r["kept"] for i, r in got.items())
     assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
     assert vector_dedup.near_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_link_within_their_length_only(spark):
+    rng = np.random.default_rng(3)
+    long, short = rng.normal(size=(30, 16)), rng.normal(size=(4, 5))
+    rows = [*long, *short, short[0] * 3, short[0] + 0.01, np.r_[short[1], np.zeros(11)]]
+    table = spark.createDataFrame([(i, [float(x) for x in r]) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.near_vectors(table).collect()}
+    assert got == {i: (0, i) for i in range(37)} | {30: (2, 30), 34: (2, 30), 35: (2, 30)}
