@@ -8,7 +8,6 @@ row is then a comparison with the intervals and one look into each table.
 
 from __future__ import annotations
 
-from itertools import combinations
 from math import factorial
 
 import numpy as np
@@ -32,16 +31,15 @@ def pattern_values(kept: np.ndarray) -> np.ndarray:
     result is for the pattern whose bit ``k`` says that input ``k`` does lie there.
     """
     n = len(kept)
+    inside = (np.arange(2 ** n)[:, None] >> np.arange(n) & 1).astype(float)
+    weights = np.array([factorial(known) * factorial(n - known - 1) / factorial(n) for known in range(n)])
     out = np.zeros((2 ** n, n))
-    for pattern in range(2 ** n):
-        inside = np.array([pattern >> k & 1 for k in range(n)], dtype=float)
-        for k in range(n):
-            others = [j for j in range(n) if j != k]
-            for size in range(n):
-                weight = factorial(size) * factorial(n - size - 1) / factorial(n)
-                for known in combinations(others, size):
-                    rest = [j for j in others if j not in known]
-                    out[pattern, k] += weight * inside[list(known)].prod() * kept[rest].prod() * (inside[k] - kept[k])
+    for k in range(n):
+        worth = np.eye(1, n).repeat(2 ** n, axis=0)  # of the other inputs, summed by how many of them are known
+        for j in (j for j in range(n) if j != k):
+            worth[:, 1:] = worth[:, 1:] * kept[j] + worth[:, :-1] * inside[:, [j]]
+            worth[:, 0] *= kept[j]
+        out[:, k] = worth @ weights * (inside[:, k] - kept[k])
     return out
 
 

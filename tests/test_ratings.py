@@ -73,11 +73,16 @@ def test_strengths_balance_wins_even_for_unbeaten_and_separate_teams(spark):
     assert set(strengths) == {*range(9), 20, 21, 30, 31}
     assert balance(rows, strengths) < 1e-6
     assert {r.team_id: (r.played, r.won) for r in got}[20] == (40, 40)
-    swapped = ratings.team_strength(matches(spark, [(b, a, w) for a, b, w in rows[::-1]])).collect()
-    assert {r.team_id: r.strength for r in swapped} == pytest.approx(strengths, rel=1e-5)
     assert ratings.team_strength(matches(spark, left_out)).count() == 0
 
 
+def test_order_and_sides_do_not_matter(spark):
+    rows = [(1, 2, 1), (2, 3, 2), (3, 1, 3), (1, 2, 1), (3, 2, 2)]
+    one, other = ({r.team_id: r.strength for r in ratings.team_strength(matches(spark, m)).collect()}
+                  for m in (rows, [(b, a, w) for a, b, w in rows[::-1]]))
+    assert one == pytest.approx(other, rel=1e-6) and balance(rows, one) < 1e-6
+
+
 def test_whole_league(spark, sf001):
     lg = League(spark, sf001)
     strengths = {r.team_id: r.strength for r in catalog.team_strength(spark, sf001).collect()}
