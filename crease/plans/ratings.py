@@ -73,10 +73,8 @@ def player_ratings(context: DataFrame, penalty: float = PENALTY) -> DataFrame:
     cells = innings.groupBy(*columns).agg(F.count(F.lit(1)).alias("innings"), F.sum("runs").alias("runs")).checkpoint()
     places = numbered(cells, *columns)
     size, total = places.count(), cells.agg(F.sum("innings")).first()[0]
-    players = cells.groupBy("player_id").agg(F.sum("innings").alias("innings"), F.sum("runs").alias("runs"))
-    players = players.withColumn("raw_average", F.col("runs") / F.col("innings"))
     if not total:
-        return players.select("player_id", "innings", "raw_average", F.lit(None).cast("double").alias("rating"))
+        return cells.select("player_id", "innings", *[F.lit(None).cast("double").alias(c) for c in ("raw_average", "rating")])
 
     def rows(batches):
         for batch in batches:
@@ -84,16 +82,21 @@ def player_ratings(context: DataFrame, penalty: float = PENALTY) -> DataFrame:
             count = batch.column("innings").to_numpy().astype(float)
             yield model_rows(at, np.ones(at.shape), size, batch.column("runs").to_numpy() / count, count)
 
-    fitted = with_places(cells, places, *columns).mapInArrow(rows, MODEL_ROW).persist()
+    located = with_places(cells, places, *columns).persist()
+    fitted = located.mapInArrow(rows, MODEL_ROW).persist()
     # Spark ML divides the penalty by the labels' spread
     spread = fitted.select(Summarizer.std(array_to_vector(F.array("label")), F.col("weight"))).first()[0][0]
     model = LinearRegression(weightCol="weight", regParam=penalty / total * spread, standardization=False, solver="l-bfgs", tol=1e-12,
                              maxIter=1000).fit(fitted)
     fitted.unpersist()
     effects = context.sparkSession.createDataFrame(pd.DataFrame({"place": np.arange(size), "effect": model.coefficients.toArray()}))
-    own = places.where("kind = 0").join(effects, "place").select(F.col("id").alias("player_id"), "effect")
-    return players.join(own, "player_id").select(
-        "player_id", "innings", "raw_average", (F.col("effect") + model.intercept).alias("rating"))
+    of = lambda column: effects.select(F.col("place").alias(f"{column}_at"), F.col("effect").alias(f"{column}_effect"))
+    met = F.col("opposition_id_effect") + F.col("venue_id_effect")
+    # a fit by steps is least exact for players with few innings; given the other effects, theirs follow directly
+    players = located.join(of("opposition_id"), "opposition_id_at").join(of("venue_id"), "venue_id_at").groupBy("player_id").agg(
+        F.sum("innings").alias("innings"), F.sum("runs").alias("runs"), F.sum(F.col("innings") * (met + model.intercept)).alias("expected"))
+    return players.select("player_id", "innings", (F.col("runs") / F.col("innings")).alias("raw_average"),
+                          (model.intercept + (F.col("runs") - F.col("expected")) / (F.col("innings") + penalty)).alias("rating"))
 
 
 def team_strength(fixtures: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def team_strength(fixtures: DataFrame) -> DataFrame:
                 at, order = np.stack([a, b], axis=1), np.argsort(np.stack([a, np.where(b < 0, size, b)], axis=1), axis=1)
                 yield model_rows(np.take_along_axis(at, order, 1), np.take_along_axis(values, order, 1), size, label, weight)
 
-        step = LinearRegression(weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-12, maxIter=1000).fit(
+        step = LinearRegression(weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-9, maxIter=1000).fit(
             weighted.mapInArrow(rows, MODEL_ROW)).coefficients.toArray() * unit
         weighted.unpersist()
         logs += step * min(1.0, LONGEST_STEP / np.abs(step).max())
