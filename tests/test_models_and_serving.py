@@ -7,7 +7,6 @@ Fits here use a few trees so the suite stays quick; the library defaults
 import datetime as dt
 import io
 import os
-import tempfile
 import urllib.error
 
 import pytest
