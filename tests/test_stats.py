@@ -1,10 +1,12 @@
 """Statistics jobs against DuckDB SQL of the same definitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crease.operators import performances as perf
 from crease.operators import stats
 from crease.plans import catalog
+from crease.sources.tables import League
 from tests.conftest import assert_same
 
 CASES = [
@@ -37,3 +39,12 @@ def test_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(catalog, name)(spark, odd), odd, sql)
+
+
+def test_tasks_stay_small_with_more_scorecards(spark, sf001, monkeypatch):
+    monkeypatch.setattr(perf, "ROWS_PER_TASK", 2_000)
+    tables = League(spark, sf001)
+    rows = perf.union_disciplines(tables.scorecards, tables.fixtures)
+    largest = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("scorecard_id").alias("n")).agg(F.max("n")).first()[0]
+    assert largest < 2 * perf.ROWS_PER_TASK
+    assert_same(rows, sf001, perf.UNION_DISCIPLINES_SQL)
