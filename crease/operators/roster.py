@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import json_fields as J
-from crease.operators.performances import PLAYED_FIXTURES_SQL, played_fixtures
+from crease.operators.performances import PLAYED_FIXTURES_SQL, by_match, played_fixtures
 from crease.sources import changes as chg
 
+#: A player's matches meet the player's stints in so many parts.
+PARTS = 16
+
 
 def team_changes(players: DataFrame, validated: DataFrame) -> DataFrame:
     """(player_id, team_id, since): a player's stored team, with NULL as its start, and every team that a change named.
@@ -45,14 +48,18 @@ def roster_history(players: DataFrame, validated: DataFrame, scorecards: DataFra
     """Each player's stints with ``matches``, the played matches within them for which the player has a scorecard.
 
     Scorecards meet only the list of the player's starts, a few for each player, so
-    no row is multiplied; a player with very many scorecards is counted in parts.
+    no scorecard is multiplied.  They meet in parts, and matches are told apart in
+    partitions by match, so that no task holds all scorecards of a very busy player.
     """
     periods = stints(team_changes(players, validated)).checkpoint()
     starts = periods.groupBy("player_id").agg(F.sort_array(F.collect_list(F.struct("stint", "valid_from"))).alias("starts"))
-    dated = (scorecards.select("player_id", "match_id").join(played_fixtures(fixtures).select("match_id", "match_date"), "match_id")
-             .join(starts, "player_id"))
+    size = scorecards.count()
+    dated = (by_match(scorecards.select("player_id", "match_id"), size).distinct()
+             .join(played_fixtures(fixtures).select("match_id", "match_date"), "match_id")
+             .withColumn("part", F.pmod(F.hash("match_id"), F.lit(PARTS)))
+             .join(starts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["player_id", "part"]))
     begun = F.filter("starts", lambda s: s["valid_from"].isNull() | (s["valid_from"] <= F.col("match_date")))
-    matches = (dated.select("player_id", F.size(begun).alias("stint"), "match_id").distinct()
+    matches = (by_match(dated.select("player_id", F.size(begun).alias("stint"), "match_id"), size).distinct()
                .groupBy("player_id", "stint").agg(F.count(F.lit(1)).alias("matches")))
     return periods.join(matches, ["player_id", "stint"], "left").withColumn("matches", F.coalesce("matches", F.lit(0).cast("long")))
 

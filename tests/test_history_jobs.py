@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.operators import drift, duplicates, roster, streaks
+from crease.operators import performances as perf
 from crease.operators.running import running_totals
 from crease.plans import catalog, seasons
 from crease.sources.schemas import CHANGE_REQUESTS
@@ -46,6 +47,14 @@ def test_roster_matches_sql(spark, sf001):
     assert_same(catalog.roster_history(spark, sf001), sf001, roster.ROSTER_HISTORY_SQL)
 
 
+def test_roster_counts_a_busy_player_in_parts(spark, sf001, monkeypatch, capsys):
+    monkeypatch.setattr(perf, "ROWS_PER_TASK", 5_000)
+    rows = catalog.roster_history(spark, sf001)
+    rows.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same(rows, sf001, roster.ROSTER_HISTORY_SQL)
+
+
 def test_transfers_leave_earlier_matches_alone(spark, tmp_path):
     team = lambda t: ("player", "patch", 5, f'{{"team_id": {t}}}')
     store = STORE | {"fixtures": [{"match_id": i, "match_date": dt.datetime(2019, 12, 31) + dt.timedelta(days=i), "venue_id": 1, "team1_id": 1,
