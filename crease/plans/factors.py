@@ -12,11 +12,10 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from crease.plans.modeling import TrainedModel
+from crease.plans.modeling import TrainedModel, inputs_of
 
 #: The tables of a leaf grow with 2 to the power of its depth.
 DEEPEST = 8
@@ -93,30 +92,24 @@ class Leaves:
         return out
 
 
-def input_owners(model: TrainedModel) -> np.ndarray:
-    """For each model input, the place of its column among the factors; a category column has one input for each value."""
-    spec = model.spec
-    encoder = next(stage for stage in model.pipeline.stages if isinstance(stage, OneHotEncoderModel))
-    single = len(spec.numeric) + len(spec.flags)
-    return np.r_[np.arange(single), np.repeat(np.arange(single, single + len(spec.categorical)),
-                                              [size - 1 for size in encoder.categorySizes])]
+def read_leaves(model: TrainedModel) -> Leaves:
+    """The leaves of a fitted model's trees."""
+    trees = model.trees
 
+    def node(tree: int, at: int) -> dict:
+        feature = int(trees.feature[tree, at])
+        inner = feature >= 0
+        return {"prediction": trees.value[tree, at], "rawCount": trees.rows[tree, at],
+                "leftChild": 2 * at + 1 if inner else -1, "rightChild": 2 * at + 2 if inner else -1,
+                "split": {"featureIndex": feature, "leftCategoriesOrThreshold": [trees.threshold[tree, at]], "numCategories": -1}}
 
-def read_leaves(spark: SparkSession, model: TrainedModel, folder: str) -> Leaves:
-    """The leaves of a fitted model, from its trees saved to the new ``folder``.
-
-    Models keep their trees as tables.  They are as large as the model, however many rows it was fitted on.
-    """
-    model.pipeline.stages[-1].save(folder)
-    weights = {r.tree: r.weight for r in spark.read.parquet(f"{folder}/treesMetadata").toDF("tree", "settings", "weight").collect()}
-    trees = {tree: {} for tree in weights}
-    for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
-        trees[tree][node.id] = node.asDict(recursive=True)
-    owner = input_owners(model)
-    return Leaves([(weights[tree], nodes) for tree, nodes in sorted(trees.items())], owner, owner.max() + 1)
+    owner = inputs_of(model.spec, model.pipeline).slot
+    factors = len(model.spec.numeric) + len(model.spec.flags) + len(model.spec.categorical)
+    return Leaves([(weight, {at: node(tree, at) for at in range(trees.feature.shape[1])})
+                   for tree, weight in enumerate(trees.weight)], owner, factors)
 
 
-def prediction_factors(features: DataFrame, model: TrainedModel, folder: str) -> DataFrame:
+def prediction_factors(features: DataFrame, model: TrainedModel) -> DataFrame:
     """(match_id, factor, contribution, base, score) of each row of ``features`` and column that the model reads.
 
     ``score`` is the weighted sum of the trees before it becomes a probability;
@@ -125,7 +118,7 @@ def prediction_factors(features: DataFrame, model: TrainedModel, folder: str) ->
     Contributions are Shapley values and add up to the difference.
     """
     spark, spec = features.sparkSession, model.spec
-    leaves = spark.sparkContext.broadcast(read_leaves(spark, model, folder))
+    leaves = spark.sparkContext.broadcast(read_leaves(model))
     names = pa.array([*spec.numeric, *spec.flags, *spec.categorical])
 
     def explained(batches):
@@ -142,4 +135,4 @@ def prediction_factors(features: DataFrame, model: TrainedModel, folder: str) ->
 
     return model.score(features).select(
         "match_id", vector_to_array("features").alias("inputs"),
-        vector_to_array("rawPrediction").getItem(1).alias("score")).mapInArrow(explained, FACTORS_SCHEMA)
+        "score").mapInArrow(explained, FACTORS_SCHEMA)
