@@ -68,3 +68,12 @@ def test_sums_in_a_shuffle_grow_the_same_trees(grown, monkeypatch):
     monkeypatch.setattr(T, "SMALL", 0)
     there = T.boost(blocks, INPUTS, edges, False, 3, 0.1, 3)
     assert (here.feature == there.feature).all() and here.value == pytest.approx(there.value)
+
+
+def test_columns_counted_together_grow_the_same_trees(grown, spark, monkeypatch):
+    *_, edges, blocks = grown
+    assert sorted(map(sorted, T.together([32, 2, 301, 5], 64))) == [[0, 1], [2], [3]]
+    together = T.forest(blocks, INPUTS, edges, 3, 4, 1, spark)
+    monkeypatch.setattr(T, "JOINT_CELLS", 0)
+    alone = T.forest(blocks, INPUTS, edges, 3, 4, 1, spark)
+    assert (together.feature == alone.feature).all() and together.value == pytest.approx(alone.value, rel=1e-5)
