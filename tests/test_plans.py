@@ -7,7 +7,9 @@ import io
 import pytest
 
 from crease.operators import features
+from crease.operators import performances as perf
 from crease.plans import catalog
+from crease.sources.tables import League
 
 DATA_JOBS = [
     "scan_tables", "union_disciplines", "split_by_discipline", "team_appearances", "innings_rows",
@@ -89,3 +91,18 @@ def test_a_delete_rewrites_only_tables_that_change(spark, sf001, monkeypatch, tm
     removed = {r.table_name for r in catalog.cascade_delete(spark, sf001).collect()}
     written = {p.name.removesuffix(".parquet") for p in (tmp_path / "run").iterdir()}
     assert written == removed | ({"teams"} if "venues" in removed else set())
+
+
+@pytest.mark.parametrize("job", [catalog.player_batting_form, catalog.cascade_delete])
+def test_shuffles_widen_with_the_number_of_scorecards(spark, sf001, monkeypatch, job):
+    setting, size = "spark.sql.shuffle.partitions", League(spark, sf001).scorecards.count()
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {name: spark.conf.get(name) for name in (setting, merged)}
+    try:
+        spark.conf.set(setting, "2")
+        monkeypatch.setattr(perf, "ROWS_PER_TASK", 10_000)
+        job(spark, sf001)
+        assert int(spark.conf.get(setting)) == -(-size // 10_000) > 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
