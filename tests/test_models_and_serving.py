@@ -56,6 +56,16 @@ def test_holdout_figures_are_saved_with_the_model(spark, sf001, trained):
     assert {r.metric: r.value for r in kept} == {k: trained["batting", k].value for k in ("mae", "rmse", "r2")}
 
 
+def test_missing_models_are_fitted_together_and_once(spark, sf001, monkeypatch):
+    snapshots, persist = [], training.persist_profiles
+    monkeypatch.setattr(training, "persist_profiles", lambda *args: snapshots.append(1) or persist(*args))
+    few = {"match": {"maxIter": 2}, "score": {"maxIter": 2}, "batting": {"numTrees": 2}, "bowling": {"numTrees": 2}}
+    for _ in range(2):
+        rows = catalog.model_roundtrip(spark, sf001, **few).collect()
+        assert [r.model for r in rows] == list(few) and all(r.rows_scored > 0 and r.rows_differing == 0 for r in rows)
+    assert len(snapshots) == 1
+
+
 def test_player_models_record_discipline_and_stay_in_range(spark, sf001, trained):
     bat = catalog.train_batting_model(spark, sf001, numTrees=4).collect()
     assert bat and min(r.prediction for r in bat) >= 0
